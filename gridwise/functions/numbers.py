@@ -24,13 +24,3 @@ def parse_number(text: Column) -> Column:
     return F.when(
         t.rlike(NUMBER_PATTERN), no_negative_zero(t.try_cast("double"))
     )
-
-
-def parse_number_expr(var: str) -> str:
-    """SQL text of :func:`parse_number` for use inside higher-order lambdas."""
-    t = f"trim({var})"
-    return (
-        f"CASE WHEN {t} RLIKE '{NUMBER_PATTERN.replace(chr(92), chr(92) * 2)}' "
-        f"THEN (CASE WHEN try_cast({t} AS DOUBLE) = 0.0 THEN 0.0D "
-        f"ELSE try_cast({t} AS DOUBLE) END) END"
-    )
