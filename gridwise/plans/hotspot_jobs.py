@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwise.operators import hotspot as hs
+from gridwise.session import new_job_dir
+from gridwise.sources.ride_csv import parse_ride_lines
 from gridwise.sources.tables import read_table, unique_rides
+from gridwise.sources.writers import write_hotspots_csv
 
 JANUARY_2015 = dt.date(2015, 1, 1)
 N_DAYS = 31
@@ -74,19 +77,33 @@ def cube_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cube_moments(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, mean and deviation of cell counts over all cells and occupied cells."""
+    """Size, mean and deviation of cell counts over all cells and occupied cells.
+
+    One aggregate over the occupied-cell counts gives both populations: empty
+    cells add nothing to the sums and only change the divisor.
+    """
     cube, counts = _fixed_counts(spark, folder)
-    counts = counts.cache()
-    every = hs.moments(counts, cube.n_cells)
-    occupied = hs.moments(counts)
-    return every.crossJoin(occupied.toDF("n_occ", "t2", "mean_o", "sd_o")).select(
-        F.col("pop_n").cast("bigint").alias("n_cells"),
+    sums = counts.agg(
+        F.count(F.lit(1)).alias("n_occupied"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0)).cast("bigint").alias("total_sq"),
+    )
+
+    def mean_sd(n):
+        mean = F.col("total").cast("double") / n
+        sq = F.col("total_sq").cast("double") / n
+        return mean, F.sqrt(F.greatest(sq - mean * mean, F.lit(0.0)))
+
+    mean, sd = mean_sd(F.lit(float(cube.n_cells)))
+    mean_o, sd_o = mean_sd(F.col("n_occupied").cast("double"))
+    return sums.select(
+        F.lit(cube.n_cells).cast("bigint").alias("n_cells"),
         "total",
-        "mean",
-        "sd",
-        F.col("n_occ").cast("bigint").alias("n_occupied"),
-        F.col("mean_o").alias("mean_occupied"),
-        F.col("sd_o").alias("sd_occupied"),
+        mean.alias("mean"),
+        sd.alias("sd"),
+        F.col("n_occupied").cast("bigint").alias("n_occupied"),
+        mean_o.alias("mean_occupied"),
+        sd_o.alias("sd_occupied"),
     )
 
 
@@ -232,3 +249,43 @@ SELECT 68200 AS n_cells, SUM(n) AS total, SUM(n) / 68200.0 AS mean,
   SQRT(SUM(n * n) / COUNT(*) - (SUM(n) / COUNT(*)) ^ 2) AS sd_occupied
 FROM counts"""
 )
+
+
+def _ride_csv_rows(spark: SparkSession, folder: str):
+    return parse_ride_lines(read_table(spark, folder, "ride_csv_lines"))
+
+
+def ingest_ride_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed pickup rows of every valid raw CSV line; bad lines are quarantined.
+
+    The parsed lines are written once to a staging table; the typed table and
+    the quarantine (line_id, reason) are both taken from it.
+    """
+    out = new_job_dir(spark, "ingest_ride_csv")
+    _ride_csv_rows(spark, folder).write.parquet(f"{out}/parsed")
+    staged = spark.read.parquet(f"{out}/parsed")
+    staged.where(F.col("reason").isNotNull()).select("line_id", "reason").write.parquet(
+        f"{out}/quarantine"
+    )
+    staged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/rides")
+    return spark.read.parquet(f"{out}/rides")
+
+
+def hotspots_from_ride_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot-spot job end to end from raw CSV lines to a headerless CSV.
+
+    Every valid line counts as one ride (lines carry no key).  Writes
+    ``cell_lat,cell_lon,time_step,z_score`` best first to ``<job dir>/hotspots``
+    and bad lines to ``<job dir>/quarantine``; returns the written rows.
+    """
+    out = new_job_dir(spark, "hotspots_from_ride_csv")
+    _ride_csv_rows(spark, folder).write.parquet(f"{out}/parsed")
+    staged = spark.read.parquet(f"{out}/parsed")
+    staged.where(F.col("reason").isNotNull()).select("line_id", "reason").write.parquet(
+        f"{out}/quarantine"
+    )
+    rides = staged.where(F.col("reason").isNull())
+    top = hs.hotspots(
+        rides, "pickup_lon", "pickup_lat", "pickup_at", start=JANUARY_2015, n_steps=N_DAYS, k=TOP_K
+    )
+    return write_hotspots_csv(top, f"{out}/hotspots")
