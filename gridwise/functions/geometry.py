@@ -209,3 +209,106 @@ def polygon_meets_box_sql(rings: str, xmin, ymin, xmax, ymax) -> str:
     )
     edge_meet = f"exists({rings}, r -> exists({_edges('r')}, i -> {edge_hits}))"
     return f"({vertex_in} OR {corner_in} OR {edge_meet})"
+
+
+# --- polygon in polygon ----------------------------------------------------
+#
+# Lambda variables below use names distinct from the ones inside the helpers
+# above (r, i, h, p), so the helpers can be nested inside them.
+
+
+def _split_params_sql(a: str, b: str, wrings: str) -> str:
+    """Parameters t in (0, 1) where segment a-b meets any edge of ``wrings``."""
+    dx, dy = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)"
+    c, d = "wr[wj]", "wr[wj + 1]"
+    ex, ey = f"({d}.x - {c}.x)", f"({d}.y - {c}.y)"
+    den = f"({dx} * {ey} - {dy} * {ex})"
+    t = f"((({c}.x - {a}.x) * {ey} - ({c}.y - {a}.y) * {ex}) / {den})"
+    u = f"((({c}.x - {a}.x) * {dy} - ({c}.y - {a}.y) * {dx}) / {den})"
+    len2 = f"({dx} * {dx} + {dy} * {dy})"
+
+    def proj(q: str) -> str:
+        return f"((({q}.x - {a}.x) * {dx} + ({q}.y - {a}.y) * {dy}) / {len2})"
+
+    on_line = f"(({c}.x - {a}.x) * {dy} - ({c}.y - {a}.y) * {dx} = 0D)"
+    empty = "CAST(array() AS array<double>)"
+    per_edge = (
+        f"CASE WHEN {len2} = 0D THEN {empty} "
+        f"WHEN {den} <> 0D THEN CASE WHEN {t} > 0D AND {t} < 1D AND {u} >= 0D AND {u} <= 1D "
+        f"THEN array({t}) ELSE {empty} END "
+        f"WHEN {on_line} THEN filter(array({proj(c)}, {proj(d)}), tv -> tv > 0D AND tv < 1D) "
+        f"ELSE {empty} END"
+    )
+    return (
+        f"flatten(transform({wrings}, wr -> flatten(transform(sequence(0, size(wr) - 2), "
+        f"wj -> {per_edge}))))"
+    )
+
+
+def _piece_midpoints_sql(a: str, b: str, wrings: str) -> str:
+    """Midpoints of the pieces of segment a-b cut at every crossing with ``wrings``."""
+    ts = f"array_sort(array_distinct(concat(array(0D, 1D), {_split_params_sql(a, b, wrings)})))"
+    return (
+        f"transform(sequence(0, size({ts}) - 2), tk -> named_struct("
+        f"'x', {a}.x + ({ts}[tk] + {ts}[tk + 1]) / 2D * ({b}.x - {a}.x), "
+        f"'y', {a}.y + ({ts}[tk] + {ts}[tk + 1]) / 2D * ({b}.y - {a}.y)))"
+    )
+
+
+def ring_interior_point_sql(ring: str) -> str:
+    """A point strictly inside a simple closed ring.
+
+    Take the lowest-leftmost vertex v (always convex) and its neighbours a, b.
+    If no other vertex lies strictly inside triangle a-v-b, its centroid is
+    inside the ring; otherwise the midpoint of v and the vertex inside the
+    triangle farthest from line a-b is (O'Rourke, Computational Geometry in C).
+    """
+    n = f"(size({ring}) - 1)"
+    iv = f"(array_position({ring}, array_min({ring})) - 1)"
+    v = f"{ring}[{iv}]"
+    a = f"{ring}[pmod({iv} - 1, {n})]"
+    b = f"{ring}[pmod({iv} + 1, {n})]"
+
+    def orient(p, q, w):
+        return f"sign(({q}.x - {p}.x) * ({w}.y - {p}.y) - ({q}.y - {p}.y) * ({w}.x - {p}.x))"
+
+    inside_tri = (
+        f"({orient(a, v, 'qv')} = {orient(v, b, 'qv')} AND {orient(v, b, 'qv')} = {orient(b, a, 'qv')} "
+        f"AND {orient(a, v, 'qv')} <> 0)"
+    )
+    cands = f"filter(slice({ring}, 1, {n}), qv -> {inside_tri})"
+    far = (
+        f"array_max(transform({cands}, qv -> named_struct('d', abs(({b}.x - {a}.x) * (qv.y - {a}.y) "
+        f"- ({b}.y - {a}.y) * (qv.x - {a}.x)), 'q', qv))).q"
+    )
+    return (
+        f"CASE WHEN size({cands}) = 0 THEN named_struct('x', ({a}.x + {v}.x + {b}.x) / 3D, "
+        f"'y', ({a}.y + {v}.y + {b}.y) / 3D) "
+        f"ELSE named_struct('x', ({v}.x + {far}.x) / 2D, 'y', ({v}.y + {far}.y) / 2D) END"
+    )
+
+
+def polygon_covers_polygon_sql(window: str, obj: str) -> str:
+    """Every point of polygon ``obj`` lies in polygon ``window`` (closed, holes open).
+
+    1. Every vertex of ``obj``, and the midpoint of every piece of its edges
+       cut where they cross the window's rings, is covered by the window.
+       Then no part of ``obj``'s boundary leaves the window or enters a
+       window hole.
+    2. No window hole lies inside ``obj``: an interior point of each hole
+       must not be strictly inside ``obj``.
+    """
+    covered_vertices = (
+        f"forall({obj}, orr -> forall(orr, ov -> {point_covered_by_polygon_sql('ov.x', 'ov.y', window)}))"
+    )
+    mids = _piece_midpoints_sql("orr[oi]", "orr[oi + 1]", window)
+    covered_pieces = (
+        f"forall({obj}, orr -> forall(sequence(0, size(orr) - 2), oi -> "
+        f"forall({mids}, om -> {point_covered_by_polygon_sql('om.x', 'om.y', window)})))"
+    )
+    holes = f"slice({window}, 2, greatest(size({window}) - 1, 0))"
+    hp = ring_interior_point_sql("wh")
+    no_hole_inside = (
+        f"NOT exists({holes}, wh -> {point_in_polygon_sql(f'({hp}).x', f'({hp}).y', obj)})"
+    )
+    return f"({covered_vertices} AND {covered_pieces} AND {no_hole_inside})"

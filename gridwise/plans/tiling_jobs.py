@@ -170,3 +170,17 @@ SELECT b.zcta, -1 FROM {_BOXES} b WHERE NOT EXISTS (
   SELECT 1 FROM g WHERE b.xmin >= g.xmin AND b.xmax <= g.xmax AND b.ymin >= g.ymin AND b.ymax <= g.ymax)
 """
 REBALANCE_LANDMARKS_SQL = "SELECT point_id, x, y, category, name FROM landmarks"
+
+# The clustered and tiled variants return the same rows as the plain queries.
+RANGE_POINTS_CLUSTERED_SQL = f"SELECT point_id, x, y FROM {_PTS} WHERE x BETWEEN -90.01 AND -80.01 AND y BETWEEN 30.01 AND 40.01"
+RANGE_RECTS_CLUSTERED_SQL = (
+    f"SELECT * FROM {_BOXES} WHERE xmin <= -80.01 AND xmax >= -90.01 AND ymin <= 40.01 AND ymax >= 30.01"
+)
+KNN_CLUSTERED_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY d, point_id) AS INT) AS rank, point_id, d AS distance FROM "
+    f"(SELECT point_id, sqrt((x + 84.01) ^ 2 + (y - 34.01) ^ 2) AS d FROM {_PTS}) QUALIFY rank <= 1000"
+)
+JOIN_RECT_POINTS_TILED_SQL = (
+    f"SELECT b.zcta, p.point_id FROM {_BOXES} b JOIN {_PTS} p "
+    "ON p.x BETWEEN b.xmin AND b.xmax AND p.y BETWEEN b.ymin AND b.ymax"
+)
