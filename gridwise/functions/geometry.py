@@ -156,6 +156,21 @@ def point_polygon_distance_sql(px, py, rings: str) -> str:
     return f"CASE WHEN {point_covered_by_polygon_sql(px, py, rings)} THEN 0D ELSE {nearest} END"
 
 
+def point_clearly_inside_sql(px, py, rings: str, margin: float) -> str:
+    """Strictly inside and farther than ``margin`` from every ring.
+
+    For points computed in floating point that may sit on a boundary up to
+    rounding (midpoints of cut edges), this reads "on the boundary" as
+    "not inside".
+    """
+    seg = point_segment_distance_sql(px, py, "r[i]", "r[i + 1]")
+    nearest = (
+        f"array_min(transform({rings}, r -> "
+        f"array_min(transform({_edges('r')}, i -> {seg}))))"
+    )
+    return f"({point_in_polygon_sql(px, py, rings)} AND {nearest} > {float(margin)!r}D)"
+
+
 def ring_box_sql(r: str) -> dict[str, str]:
     """Bounding box of one ring."""
     return {
@@ -311,4 +326,7 @@ def polygon_covers_polygon_sql(window: str, obj: str) -> str:
     no_hole_inside = (
         f"NOT exists({holes}, wh -> {point_in_polygon_sql(f'({hp}).x', f'({hp}).y', obj)})"
     )
-    return f"({covered_vertices} AND {covered_pieces} AND {no_hole_inside})"
+    # A polygon covers an identical copy of itself; skip the edge work then.
+    return (
+        f"({window} = {obj} OR ({covered_vertices} AND {covered_pieces} AND {no_hole_inside}))"
+    )

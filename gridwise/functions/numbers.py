@@ -18,9 +18,17 @@ def no_negative_zero(c: Column) -> Column:
     return F.when(c == 0.0, F.lit(0.0)).otherwise(c)
 
 
+NUMBER_CHARS = "0123456789.eE+-"
+
+
 def parse_number(text: Column) -> Column:
-    """Nearest double of strict decimal text, or null when it is not a number."""
+    """Nearest double of strict decimal text, or null when it is not a number.
+
+    Text made only of digits, sign, point and exponent characters that also
+    casts to a double is exactly the text matching :data:`NUMBER_PATTERN`;
+    this form avoids a regular expression per value.
+    """
     t = F.trim(text)
-    return F.when(
-        t.rlike(NUMBER_PATTERN), no_negative_zero(t.try_cast("double"))
-    )
+    v = t.try_cast("double")
+    only_number_chars = (F.translate(t, NUMBER_CHARS, "") == "") & (t != "")
+    return F.when(only_number_chars & v.isNotNull(), no_negative_zero(v))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridwise.functions.numbers import NUMBER_PATTERN, parse_number
+from gridwise.functions.numbers import parse_number
 
 # One coordinate group of WKT: "( ... )" with no parentheses inside.
 INNER_GROUP = r"\([^()]*\)"
@@ -39,8 +39,8 @@ _GEOJSON_DEPTH = {
 
 
 def strip(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing spaces, tabs and line breaks."""
+    return F.trim(c, F.lit(" \t\r\n"))
 
 
 def _point(x: Column, y: Column) -> Column:
@@ -136,7 +136,7 @@ def _json_array_points(coords_text: Column) -> Column:
     """Points of the innermost JSON arrays in ``coords_text`` (first two numbers each)."""
     arrays = F.regexp_extract_all(coords_text, F.lit(r"\[([^\[\]]*)\]"), 1)
     tokens = F.transform(arrays, lambda a: F.split(strip(a), r"\s*,\s*"))
-    ok = F.forall(tokens, lambda t: (F.size(t) >= 2) & F.forall(t, lambda s: strip(s).rlike(NUMBER_PATTERN)))
+    ok = F.forall(tokens, lambda t: (F.size(t) >= 2) & F.forall(t, lambda s: parse_number(s).isNotNull()))
     return F.when(ok, _pairs_from_tokens(tokens))
 
 

@@ -35,7 +35,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwise.session import BROADCAST_MAX_ROWS, has_at_most
+from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, spread
 
 LEVEL_FACTOR = 8
 SPAN_CELLS = 8
@@ -225,7 +225,8 @@ def grid_join(
     if object_is_box:
         cond = cond & _reference_point_ok(base)
     if refine is not None:
-        cond = cond & refine
+        pairs = spread(pairs.where(cond))
+        cond = refine
     out_cols = [c for c in w.columns if c != "w_level"] + [
         c for c in (o.columns if object_is_box else objects.columns) if c != "o_level"
     ]

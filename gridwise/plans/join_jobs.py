@@ -16,7 +16,7 @@ from gridwise.operators.join import distance_join as _distance_join
 from gridwise.operators.join import grid_join
 from gridwise.session import BROADCAST_MAX_ROWS, has_at_most
 from gridwise.sources.tables import landmark_points, pickup_points, unique_rides, zip_boxes
-from gridwise.sources.zones import valid_zones
+from gridwise.sources.zones import zones_table
 
 FUEL_STATION = "fuel_station"
 FUEL_DISTANCE = 0.002
@@ -92,7 +92,7 @@ def zip_box_join_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _zone_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_zones(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
+    return zones_table(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
 
 
 def zone_pickup_pairs(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridwise.functions import geometry as geo
 from gridwise.operators import query as q
 from gridwise.sources.tables import landmark_points, read_table, zip_boxes
-from gridwise.sources.zones import valid_zones
+from gridwise.sources.zones import valid_zones, zones_table
 
 CIRCLE_RADIUS = 0.01
 # Query shapes used by the point and box queries (near the densest landmark cluster).
@@ -184,7 +184,7 @@ def knn_rects(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_polygons(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 zones nearest the city query point, ties by zone_id."""
-    return q.knn_polygons(valid_zones(spark, folder), *CITY_POINT, 5, "zone_id")
+    return q.knn_polygons(zones_table(spark, folder), *CITY_POINT, 5, "zone_id")
 
 
 def zip_box_range_workload(spark: SparkSession, folder: str, shift: float = 0.0) -> DataFrame:

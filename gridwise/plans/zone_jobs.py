@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from gridwise.functions import geometry as geo
 from gridwise.functions.numbers import no_negative_zero
 from gridwise.operators.join import grid_join
+from gridwise.operators.union import polygon_union as _polygon_union
 from gridwise.session import new_job_dir
 from gridwise.sources.tables import landmark_points, read_table
 from gridwise.sources.writers import point_geojson, write_points_geojson as _write_geojson
-from gridwise.sources.zones import valid_zones, zone_quarantine
+from gridwise.sources.zones import valid_zones, zone_quarantine, zones_table
 
 
 def read_zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,13 +37,19 @@ def join_polygon_contains_polygon(spark: SparkSession, folder: str) -> DataFrame
     Candidates are pairs whose shell boxes nest (a grid join); the exact test
     then runs on those only.
     """
-    zones = valid_zones(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
+    zones = zones_table(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
     windows = zones.withColumnsRenamed({"zone_id": "window_zone_id", "rings": "window_rings"})
     objects = zones.withColumnsRenamed({"zone_id": "object_zone_id", "rings": "object_rings"})
     refine = F.expr(geo.polygon_covers_polygon_sql("window_rings", "object_rings"))
     return grid_join(windows, objects, "contains", refine).select("window_zone_id", "object_zone_id")
 
 
+def polygon_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The polygons of the union of all valid zones, holes and islands kept."""
+    zones = zones_table(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
+    return _polygon_union(zones, "zone_id")
+
+
 def ride_pickup_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every ride row with a pickup position as a point ``(ride_id, x, y, pickup_at)``."""
     rides = read_table(spark, folder, "cab_rides")

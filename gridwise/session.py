@@ -57,3 +57,18 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 # Rows of a side that may be shipped whole to every task.  A grid-join window
 # row is a few dozen bytes, so this keeps a broadcast side under ~100 MB.
 BROADCAST_MAX_ROWS = 2_000_000
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small but compute-heavy input over all cores.
+
+    Small tables are often stored as one file and so read as one partition;
+    when each row then costs real work (polygon parsing, exact geometry
+    tests), a round-robin shuffle of the few rows first lets every core
+    share the work.  Inputs that already have enough partitions are left
+    alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

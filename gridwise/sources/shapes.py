@@ -63,15 +63,18 @@ def delimited_rect(line: Column, fmt, offset: Column) -> Column:
 
 
 def delimited_polygon(line: Column, fmt, offset: Column) -> Column:
-    """One closed ring from every field after the leading ``offset`` fields."""
+    """One closed ring from every field after the leading ``offset`` fields.
+
+    Even and odd fields are paired with ``zip_with``; no lambda indexes into
+    another array expression, so the work stays linear in the ring length.
+    """
     f = _fields(line, fmt)
     rest = F.slice(f, offset + 1, F.greatest(F.size(f) - offset, F.lit(0)))
     nums = F.transform(rest, parse_number)
-    n = F.size(nums)
-    ring = F.transform(
-        F.sequence(F.lit(0), F.greatest(n / 2 - 1, F.lit(0)).cast("int")),
-        lambda i: F.struct(F.get(nums, i * 2).alias("x"), F.get(nums, i * 2 + 1).alias("y")),
-    )
+    xs = F.filter(nums, lambda v, i: i % 2 == 0)
+    ys = F.filter(nums, lambda v, i: i % 2 == 1)
+    ring = F.zip_with(xs, ys, lambda a, b: F.struct(a.alias("x"), b.alias("y")))
+    n = F.size(rest)
     reason = (
         F.when(F.exists(nums, lambda v: v.isNull()) | (n == 0), F.lit("missing or bad number"))
         .when(n % 2 != 0, F.lit("odd number of coordinates"))

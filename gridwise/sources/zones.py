@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwise.functions import geometry as geo
+from gridwise.session import new_job_dir, spread
 from gridwise.functions.text_geometry import parse_wkt_polygon
 from gridwise.sources.tables import read_table
 
 
 def parsed_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone row with ``rings`` (null when invalid) and a quarantine ``reason``."""
-    z = read_table(spark, folder, "zone_shapes").select("zone_id", "wkt")
+    z = spread(read_table(spark, folder, "zone_shapes").select("zone_id", "wkt"))
     return z.select("zone_id", parse_wkt_polygon(F.col("wkt")).alias("p")).select(
         "zone_id", "p.rings", "p.reason"
     )
@@ -39,3 +40,15 @@ def zone_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_zones(spark, folder).where(F.col("reason").isNotNull()).select(
         "zone_id", "reason"
     )
+
+
+def zones_table(spark: SparkSession, folder: str, area: bool = False) -> DataFrame:
+    """Valid zones parsed once and written as a table, then read back.
+
+    Jobs that scan the zones several times (join planning, candidate
+    filters) read the small written table instead of parsing the WKT again,
+    and the lineage is cut there.
+    """
+    out = new_job_dir(spark, "valid_zones")
+    valid_zones(spark, folder, area=area).write.parquet(out)
+    return spark.read.parquet(out)
