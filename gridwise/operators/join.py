@@ -35,7 +35,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, spread
+from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir, spread
 
 LEVEL_FACTOR = 8
 SPAN_CELLS = 8
@@ -71,13 +71,13 @@ def choose_cell_size(windows: DataFrame) -> float:
     return 1.0
 
 
-def _level(prefix: str, base: float) -> Column:
-    """Level of a box: smallest grid on which it spans at most ~SPAN_CELLS cells."""
+def _level(prefix: str, base: float, span: int = SPAN_CELLS) -> Column:
+    """Level of a box: smallest grid on which it spans at most ~``span`` cells."""
     side = F.greatest(
         F.col(f"{prefix}xmax") - F.col(f"{prefix}xmin"),
         F.col(f"{prefix}ymax") - F.col(f"{prefix}ymin"),
     )
-    ratio = side / F.lit(base * SPAN_CELLS)
+    ratio = side / F.lit(base * span)
     lvl = F.ceil(F.log(float(LEVEL_FACTOR), ratio))
     return F.when(ratio <= 1.0, F.lit(0)).otherwise(lvl).cast("int")
 
@@ -270,3 +270,135 @@ def distance_join(
     else:
         refine = ((F.col("x") - F.col("cx_")).between(-d, d)) & ((F.col("y") - F.col("cy_")).between(-d, d))
     return grid_join(squares, points, "contains", refine, cell_size or max(2 * d, 1e-9), strategy)
+
+
+# --- polygon-point join with classified cells ------------------------------
+
+POLY_CELL_REFINE = 8
+POLY_SPAN_CELLS = 16
+
+
+def _ring_edges_sql(rings: str) -> str:
+    """All edges of all rings as ``struct(k, ax, ay, bx, by)``, k the ring index."""
+    return (
+        f"flatten(transform({rings}, (r, k) -> transform(sequence(0, size(r) - 2), "
+        "i -> named_struct('k', k, 'ax', r[i].x, 'ay', r[i].y, 'bx', r[i + 1].x, 'by', r[i + 1].y))))"
+    )
+
+
+def _band_parity_inside_sql(px: str, py: str, edges: str, n_rings: str) -> str:
+    """Strict interior from a ray to the right, counted per ring over ``edges``.
+
+    Inside the shell (odd crossings of ring 0), in no hole (even crossings of
+    every other ring) and on no edge.
+    """
+    cross = (
+        f"((e.ay > {py}) <> (e.by > {py}) AND "
+        f"{px} < e.ax + ({py} - e.ay) * (e.bx - e.ax) / (e.by - e.ay))"
+    )
+    on_edge = (
+        f"((e.bx - e.ax) * ({py} - e.ay) = (e.by - e.ay) * ({px} - e.ax) "
+        f"AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
+        f"AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))"
+    )
+    counts = f"transform(sequence(0, {n_rings} - 1), rk -> size(filter({edges}, e -> e.k = rk AND {cross})))"
+    return (
+        f"(NOT exists({edges}, e -> {on_edge}) AND "
+        f"forall(transform({counts}, (c, rk) -> CASE WHEN rk = 0 THEN c % 2 = 1 ELSE c % 2 = 0 END), v -> v))"
+    )
+
+
+def _edge_meets_box_sql(x0: str, y0: str, x1: str, y1: str) -> str:
+    """Edge ``e`` shares a point with the closed box (Liang-Barsky clipping)."""
+    dx, dy = "(e.bx - e.ax)", "(e.by - e.ay)"
+    # Parametric entry and exit over both slabs; a zero direction needs the
+    # coordinate to lie inside that slab.
+    def slab(p0: str, d: str, lo: str, hi: str) -> tuple[str, str, str]:
+        t_lo = f"least(({lo} - {p0}) / {d}, ({hi} - {p0}) / {d})"
+        t_hi = f"greatest(({lo} - {p0}) / {d}, ({hi} - {p0}) / {d})"
+        flat = f"({p0} BETWEEN {lo} AND {hi})"
+        return t_lo, t_hi, flat
+
+    xl, xh, xf = slab("e.ax", dx, x0, x1)
+    yl, yh, yf = slab("e.ay", dy, y0, y1)
+    enter = f"greatest(0D, CASE WHEN {dx} = 0D THEN 0D ELSE {xl} END, CASE WHEN {dy} = 0D THEN 0D ELSE {yl} END)"
+    leave = f"least(1D, CASE WHEN {dx} = 0D THEN 1D ELSE {xh} END, CASE WHEN {dy} = 0D THEN 1D ELSE {yh} END)"
+    return (
+        f"((CASE WHEN {dx} = 0D THEN {xf} ELSE true END) AND "
+        f"(CASE WHEN {dy} = 0D THEN {yf} ELSE true END) AND {enter} <= {leave})"
+    )
+
+
+def polygon_point_join(polys: DataFrame, points: DataFrame, cell_size: float | None = None,
+                       strategy: str = "auto") -> DataFrame:
+    """Pairs (polygon columns, point columns) with the point strictly inside the polygon.
+
+    ``polys`` carry ``rings`` and their shell box; ``points`` carry ``x, y``.
+    Each polygon's grid cells are classified once, on the polygon side:
+
+    * a cell its boundary does not touch is wholly inside or wholly outside
+      (decided at the cell centre); outside cells are dropped before the
+      join, and points in inside cells need no test at all;
+    * a cell the boundary touches keeps only the edges that cross its
+      horizontal band to the right of the cell's left side, which are all a
+      rightward ray from a point in the cell can meet.
+
+    So the expensive test runs only for points in boundary cells and only
+    over a few edges.  The join itself is the same grid equi-join as
+    :func:`grid_join`, broadcast after a size check.
+    """
+    base = float(cell_size) if cell_size else choose_cell_size(polys) / POLY_CELL_REFINE
+    w = _rename_box(polys, "w_").where(F.col("w_xmin").isNotNull())
+    w = w.withColumn("w_level", _level("w_", base, POLY_SPAN_CELLS))
+    w_levels = _levels_present(w, F.col("w_level")) or [0]
+    w = w.withColumns({"_edges": F.expr(_ring_edges_sql("rings")), "_nrings": F.size("rings")})
+    cells = _explode_box(w, "w_", base, [0])
+    cs = F.expr(_cell_size_sql(base, "_level"))
+    cells = cells.withColumns(
+        {
+            "_x0": F.col("_cx") * cs,
+            "_y0": F.col("_cy") * cs,
+            "_x1": (F.col("_cx") + 1) * cs,
+            "_y1": (F.col("_cy") + 1) * cs,
+        }
+    )
+    band = (
+        "filter(_edges, e -> greatest(e.ay, e.by) >= _y0 AND least(e.ay, e.by) <= _y1 "
+        "AND greatest(e.ax, e.bx) >= _x0)"
+    )
+    banded = cells.select(
+        *[c for c in cells.columns if c not in ("_edges", "rings")], F.expr(band).alias("_band")
+    )
+    # Every edge touching the cell, and every edge a rightward ray from the
+    # cell centre can cross, lies in the band; both tests read only the band.
+    touch = f"exists(_band, e -> {_edge_meets_box_sql('_x0', '_y0', '_x1', '_y1')})"
+    centre_in = _band_parity_inside_sql("((_x0 + _x1) / 2D)", "((_y0 + _y1) / 2D)", "_band", "_nrings")
+    classified = banded.select(
+        "*", F.expr(touch).alias("_touch"), F.expr(centre_in).alias("_centre_in")
+    )
+    kept = classified.where(F.col("_touch") | F.col("_centre_in")).select(
+        *[c for c in classified.columns if c not in ("_band", "_touch", "_centre_in", "_x0", "_y0", "_x1", "_y1")],
+        F.when(F.col("_touch"), F.col("_band")).alias("_band"),
+    )
+    # The classified cells are read by the size check and by the join; write
+    # them once so the classification is not computed twice.
+    spark = polys.sparkSession
+    path = new_job_dir(spark, "polygon_cells")
+    kept.write.parquet(path)
+    kept = spark.read.parquet(path)
+    o = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    o_cells = _explode_point(o, base, w_levels)
+    keys = ["_level", "_cx", "_cy"]
+    use_broadcast = strategy == "broadcast" or (
+        strategy == "auto" and has_at_most(kept, BROADCAST_MAX_ROWS)
+    )
+    if use_broadcast:
+        pairs = o_cells.join(F.broadcast(kept), keys)
+    else:
+        pairs = o_cells.join(kept, keys)
+    pairs = pairs.where(F.col("_level") == F.col("w_level"))
+    inside = F.col("_band").isNull() | F.expr(_band_parity_inside_sql("x", "y", "_band", "_nrings"))
+    out_cols = [c for c in polys.columns if c != "rings" and c not in BOX_COLS] + [
+        f"w_{c}" for c in BOX_COLS
+    ] + list(points.columns)
+    return spread(pairs).where(inside).select(*out_cols)

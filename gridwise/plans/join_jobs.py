@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridwise.functions import geometry as geo
 from gridwise.operators.join import distance_join as _distance_join
-from gridwise.operators.join import grid_join
+from gridwise.operators.join import grid_join, polygon_point_join
 from gridwise.session import BROADCAST_MAX_ROWS, has_at_most
 from gridwise.sources.tables import landmark_points, pickup_points, unique_rides, zip_boxes
 from gridwise.sources.zones import zones_table
@@ -102,8 +102,9 @@ def zone_pickup_pairs(
 
     With ``exact=False`` the zone's closed shell box stands in for it.
     """
-    refine = F.expr(geo.point_in_polygon_sql("x", "y", "rings")) if exact else None
-    return grid_join(zones, points, "contains", refine)
+    if exact:
+        return polygon_point_join(zones, points)
+    return grid_join(zones, points, "contains")
 
 
 def join_polygon_points(spark: SparkSession, folder: str) -> DataFrame:
