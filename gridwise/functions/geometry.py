@@ -260,13 +260,22 @@ def _split_params_sql(a: str, b: str, wrings: str) -> str:
     )
 
 
-def _piece_midpoints_sql(a: str, b: str, wrings: str) -> str:
-    """Midpoints of the pieces of segment a-b cut at every crossing with ``wrings``."""
-    ts = f"array_sort(array_distinct(concat(array(0D, 1D), {_split_params_sql(a, b, wrings)})))"
+def piece_midpoints_sql(obj: str, window: str) -> str:
+    """Midpoints of every edge piece of polygon ``obj`` cut at its crossings with ``window``.
+
+    The cut parameters of an edge are computed once and bound to a lambda
+    variable, so the expression stays linear in size.
+    """
+    a, b = "orr[oi]", "orr[oi + 1]"
+    ts = f"array_sort(array_distinct(concat(array(0D, 1D), {_split_params_sql(a, b, window)})))"
+    cut_edges = (
+        f"flatten(transform({obj}, orr -> transform(sequence(0, size(orr) - 2), "
+        f"oi -> named_struct('a', {a}, 'b', {b}, 'ts', {ts}))))"
+    )
     return (
-        f"transform(sequence(0, size({ts}) - 2), tk -> named_struct("
-        f"'x', {a}.x + ({ts}[tk] + {ts}[tk + 1]) / 2D * ({b}.x - {a}.x), "
-        f"'y', {a}.y + ({ts}[tk] + {ts}[tk + 1]) / 2D * ({b}.y - {a}.y)))"
+        f"flatten(transform({cut_edges}, ce -> transform(sequence(0, size(ce.ts) - 2), tk -> "
+        "named_struct('x', ce.a.x + (ce.ts[tk] + ce.ts[tk + 1]) / 2D * (ce.b.x - ce.a.x), "
+        "'y', ce.a.y + (ce.ts[tk] + ce.ts[tk + 1]) / 2D * (ce.b.y - ce.a.y)))))"
     )
 
 
@@ -303,30 +312,27 @@ def ring_interior_point_sql(ring: str) -> str:
     )
 
 
-def polygon_covers_polygon_sql(window: str, obj: str) -> str:
-    """Every point of polygon ``obj`` lies in polygon ``window`` (closed, holes open).
-
-    1. Every vertex of ``obj``, and the midpoint of every piece of its edges
-       cut where they cross the window's rings, is covered by the window.
-       Then no part of ``obj``'s boundary leaves the window or enters a
-       window hole.
-    2. No window hole lies inside ``obj``: an interior point of each hole
-       must not be strictly inside ``obj``.
-    """
-    covered_vertices = (
-        f"forall({obj}, orr -> forall(orr, ov -> {point_covered_by_polygon_sql('ov.x', 'ov.y', window)}))"
-    )
-    mids = _piece_midpoints_sql("orr[oi]", "orr[oi + 1]", window)
-    covered_pieces = (
-        f"forall({obj}, orr -> forall(sequence(0, size(orr) - 2), oi -> "
-        f"forall({mids}, om -> {point_covered_by_polygon_sql('om.x', 'om.y', window)})))"
-    )
-    holes = f"slice({window}, 2, greatest(size({window}) - 1, 0))"
-    hp = ring_interior_point_sql("wh")
-    no_hole_inside = (
-        f"NOT exists({holes}, wh -> {point_in_polygon_sql(f'({hp}).x', f'({hp}).y', obj)})"
-    )
-    # A polygon covers an identical copy of itself; skip the edge work then.
+def hole_points_sql(window: str) -> str:
+    """One point strictly inside each hole of ``window``."""
     return (
-        f"({window} = {obj} OR ({covered_vertices} AND {covered_pieces} AND {no_hole_inside}))"
+        f"transform(slice({window}, 2, greatest(size({window}) - 1, 0)), "
+        f"wh -> {ring_interior_point_sql('wh')})"
     )
+
+
+def covers_from_parts_sql(window: str, obj: str, mids: str, hole_pts: str) -> str:
+    """Polygon ``window`` covers polygon ``obj`` given precomputed parts.
+
+    ``mids`` are the midpoints of ``obj``'s edge pieces cut at the window's
+    rings (:func:`piece_midpoints_sql`) and ``hole_pts`` a point inside each
+    window hole (:func:`hole_points_sql`):
+
+    1. every vertex of ``obj`` and every piece midpoint is covered by the
+       window, so no part of ``obj``'s boundary leaves the window or enters
+       a window hole;
+    2. no window hole lies inside ``obj``.
+    """
+    vertices = f"forall(flatten({obj}), ov -> {point_covered_by_polygon_sql('ov.x', 'ov.y', window)})"
+    pieces = f"forall({mids}, om -> {point_covered_by_polygon_sql('om.x', 'om.y', window)})"
+    holes = f"NOT exists({hole_pts}, hp -> {point_in_polygon_sql('hp.x', 'hp.y', obj)})"
+    return f"({vertices} AND {pieces} AND {holes})"

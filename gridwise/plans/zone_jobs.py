@@ -10,7 +10,7 @@ from gridwise.functions import geometry as geo
 from gridwise.functions.numbers import no_negative_zero
 from gridwise.operators.join import grid_join
 from gridwise.operators.union import polygon_union as _polygon_union
-from gridwise.session import new_job_dir
+from gridwise.session import new_job_dir, spread
 from gridwise.sources.tables import landmark_points, read_table
 from gridwise.sources.writers import point_geojson, write_points_geojson as _write_geojson
 from gridwise.sources.zones import valid_zones, zone_quarantine, zones_table
@@ -31,17 +31,35 @@ def read_zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def join_polygon_contains_polygon(spark: SparkSession, folder: str) -> DataFrame:
-    """(window, object) zone pairs where the window covers the object exactly.
+def polygon_contains_pairs(windows: DataFrame, objects: DataFrame) -> DataFrame:
+    """Candidate pairs (box containment) refined by exact polygon containment.
 
-    Candidates are pairs whose shell boxes nest (a grid join); the exact test
-    then runs on those only.
+    ``windows`` carry ``window_rings`` and ``objects`` carry ``object_rings``
+    beside their boxes.  Identical shapes cover each other and skip the test.
+    The test runs in stages: piece midpoints and hole points are computed
+    once per pair as columns, then checked against the window.
     """
+    cands = spread(grid_join(windows, objects, "contains"))
+    same = F.col("window_rings") == F.col("object_rings")
+    staged = cands.where(~same).withColumns(
+        {
+            "_mids": F.expr(geo.piece_midpoints_sql("object_rings", "window_rings")),
+            "_hole_pts": F.expr(geo.hole_points_sql("window_rings")),
+        }
+    )
+    covered = staged.where(
+        F.expr(geo.covers_from_parts_sql("window_rings", "object_rings", "_mids", "_hole_pts"))
+    )
+    cols = [c for c in cands.columns]
+    return cands.where(same).select(*cols).unionByName(covered.select(*cols))
+
+
+def join_polygon_contains_polygon(spark: SparkSession, folder: str) -> DataFrame:
+    """(window, object) zone pairs where the window covers the object exactly."""
     zones = zones_table(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
     windows = zones.withColumnsRenamed({"zone_id": "window_zone_id", "rings": "window_rings"})
     objects = zones.withColumnsRenamed({"zone_id": "object_zone_id", "rings": "object_rings"})
-    refine = F.expr(geo.polygon_covers_polygon_sql("window_rings", "object_rings"))
-    return grid_join(windows, objects, "contains", refine).select("window_zone_id", "object_zone_id")
+    return polygon_contains_pairs(windows, objects).select("window_zone_id", "object_zone_id")
 
 
 def polygon_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,7 +101,9 @@ def test_polygon_containment_cases(spark):
                                for z, rings in SHAPES])
     w = shapes.withColumnsRenamed({"zone_id": "w", "rings": "wr"})
     o = shapes.withColumnsRenamed({"zone_id": "o", "rings": "orings"})
-    pairs = grid_join(w, o, "contains", F.expr(geo.polygon_covers_polygon_sql("wr", "orings")), cell_size=1.0)
+    w = w.withColumnsRenamed({"wr": "window_rings"})
+    o = o.withColumnsRenamed({"orings": "object_rings"})
+    pairs = zj.polygon_contains_pairs(w, o)
     got = {tuple(r) for r in pairs.select("w", "o").collect()}
     self_pairs = {(z, z) for z, _ in SHAPES}
     expected = self_pairs | {
