@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridwise.operators import hotspot as hs
 from gridwise.session import new_job_dir
+from gridwise.sources.ride_csv import RIDE_CSV_HEADER as RIDE_CSV_HEADER_TEXT
 from gridwise.sources.ride_csv import parse_ride_lines
 from gridwise.sources.tables import read_table, unique_rides
 from gridwise.sources.writers import write_hotspots_csv
@@ -289,3 +290,94 @@ def hotspots_from_ride_csv(spark: SparkSession, folder: str) -> DataFrame:
         rides, "pickup_lon", "pickup_lat", "pickup_at", start=JANUARY_2015, n_steps=N_DAYS, k=TOP_K
     )
     return write_hotspots_csv(top, f"{out}/hotspots")
+
+
+_KEPT_ONLY_SQL = _KEPT_RIDES_SQL.split("cells AS")[0].rstrip().rstrip(",")
+
+CUBE_DIMENSIONS_SQL = "WITH" + _KEPT_ONLY_SQL + """
+SELECT min(pickup_lon) AS x0, min(pickup_lat) AS y0, max(pickup_lon) AS x1, max(pickup_lat) AS y1,
+  CAST(floor((CAST(max(pickup_lon) AS DECIMAL(20,9)) - CAST(min(pickup_lon) AS DECIMAL(20,9))) * 100) + 1 AS BIGINT) AS n_lon_cells,
+  CAST(floor((CAST(max(pickup_lat) AS DECIMAL(20,9)) - CAST(min(pickup_lat) AS DECIMAL(20,9))) * 100) + 1 AS BIGINT) AS n_lat_cells,
+  CAST(31 AS BIGINT) AS n_steps
+FROM kept"""
+
+# Data-anchored grid: origin, cell indices and occupied-cell counts.
+_DATA_GRID_SQL = _KEPT_ONLY_SQL + """,
+origin AS (
+  SELECT CAST(min(pickup_lon) AS DECIMAL(20,9)) AS x0, CAST(min(pickup_lat) AS DECIMAL(20,9)) AS y0,
+    CAST(floor((CAST(max(pickup_lon) AS DECIMAL(20,9)) - CAST(min(pickup_lon) AS DECIMAL(20,9))) * 100) + 1 AS BIGINT) AS nx,
+    CAST(floor((CAST(max(pickup_lat) AS DECIMAL(20,9)) - CAST(min(pickup_lat) AS DECIMAL(20,9))) * 100) + 1 AS BIGINT) AS ny
+  FROM kept
+),
+dcells AS (
+  SELECT ride_id,
+    CAST(floor((CAST(pickup_lon AS DECIMAL(20,9)) - x0) * 100) AS BIGINT) AS cx,
+    CAST(floor((CAST(pickup_lat AS DECIMAL(20,9)) - y0) * 100) AS BIGINT) AS cy,
+    CAST(date_diff('day', DATE '2015-01-01', CAST(pickup_at AS DATE)) AS BIGINT) AS t
+  FROM kept, origin
+),
+dcounts AS (SELECT cx, cy, t, count(*) AS n FROM dcells GROUP BY cx, cy, t)
+"""
+
+HOTSPOT_CELL_LABELS_SQL = "WITH" + _DATA_GRID_SQL + """
+SELECT cx, cy, t AS time_step, CAST(floor(100 * y0 + cy) AS BIGINT) AS cell_lat,
+  CAST(floor(100 * x0 + cx) AS BIGINT) AS cell_lon
+FROM dcounts, origin"""
+
+HOTSPOTS_TOP50_OCCUPIED_SQL = "WITH" + _DATA_GRID_SQL + """,
+ostats AS (
+  SELECT count(*) AS n, sum(n) / count(*) AS mean,
+    sqrt(sum(n * n) / count(*) - (sum(n) / count(*)) * (sum(n) / count(*))) AS sd
+  FROM dcounts
+),
+oblocks AS (
+  SELECT c.cx, c.cy, c.t, sum(d.n) AS b,
+    (least(c.cx + 1, any_value(o.nx) - 1) - greatest(c.cx - 1, 0) + 1)
+    * (least(c.cy + 1, any_value(o.ny) - 1) - greatest(c.cy - 1, 0) + 1)
+    * (least(c.t + 1, 30) - greatest(c.t - 1, 0) + 1) AS w
+  FROM dcounts c JOIN dcounts d
+    ON d.cx BETWEEN c.cx - 1 AND c.cx + 1 AND d.cy BETWEEN c.cy - 1 AND c.cy + 1 AND d.t BETWEEN c.t - 1 AND c.t + 1
+  CROSS JOIN origin o
+  GROUP BY c.cx, c.cy, c.t
+),
+oscores AS (
+  SELECT CAST(floor(100 * o.y0 + b.cy) AS BIGINT) AS cell_lat, CAST(floor(100 * o.x0 + b.cx) AS BIGINT) AS cell_lon,
+    b.t AS time_step,
+    CASE WHEN s.sd > 0 AND s.n > b.w THEN
+      round((b.b - s.mean * b.w) / (s.sd * sqrt((s.n * b.w - b.w * b.w) / (s.n - 1.0))), 6) END AS z_score
+  FROM oblocks b, ostats s, origin o
+)
+SELECT * FROM oscores WHERE z_score IS NOT NULL
+ORDER BY z_score DESC, cell_lat, cell_lon, time_step LIMIT 50"""
+
+_NUM_RE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INGEST_RIDE_CSV_SQL = f"""
+WITH l AS (SELECT line_id, regexp_replace(line, '\\r$', '') AS t FROM ride_csv_lines),
+d AS (
+  SELECT line_id, string_split(t, ',') AS f FROM l
+  WHERE t <> '' AND t <> '{RIDE_CSV_HEADER_TEXT}'
+),
+p AS (
+  SELECT line_id, len(f) AS n, f[2] AS ts, trim(f[6]) AS lon, trim(f[7]) AS lat FROM d
+),
+v AS (
+  SELECT line_id,
+    TRY_CAST(replace(substr(ts, 1, 19), '/', '-') AS TIMESTAMP) AS pickup_at,
+    CAST(lon AS DOUBLE) AS x, CAST(lat AS DOUBLE) AS y
+  FROM p
+  WHERE n >= 7
+    AND regexp_matches(ts, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}|\\d{{4}}/\\d{{2}}/\\d{{2}}) \\d{{2}}:\\d{{2}}:\\d{{2}}')
+    AND regexp_matches(lon, '{_NUM_RE}') AND regexp_matches(lat, '{_NUM_RE}')
+)
+SELECT line_id, pickup_at, CASE WHEN x = 0 THEN 0.0 ELSE x END AS pickup_lon,
+  CASE WHEN y = 0 THEN 0.0 ELSE y END AS pickup_lat
+FROM v WHERE pickup_at IS NOT NULL
+"""
+
+HOTSPOTS_FROM_RIDE_CSV_SQL = (
+    "WITH ingested AS (" + INGEST_RIDE_CSV_SQL + "),"
+    + HOTSPOTS_TOP50_SQL[len("WITH"):].replace(
+        "SELECT DISTINCT ride_id, pickup_at, pickup_lon, pickup_lat FROM cab_rides",
+        "SELECT line_id AS ride_id, pickup_at, pickup_lon, pickup_lat FROM ingested",
+    )
+)

@@ -32,3 +32,23 @@ def test_hotspots_top50(spark, sf_dir, duck):
     df = hj.hotspots_top50(spark, sf_dir)
     assert df.columns == ["cell_lat", "cell_lon", "time_step", "z_score"]
     assert_same_rows(df, duck, hj.HOTSPOTS_TOP50_SQL)
+
+
+def test_cube_dimensions(spark, sf_dir, duck):
+    assert_same_rows(hj.cube_dimensions(spark, sf_dir), duck, hj.CUBE_DIMENSIONS_SQL)
+
+
+def test_hotspot_cell_labels(spark, sf_dir, duck):
+    assert_same_rows(hj.hotspot_cell_labels(spark, sf_dir), duck, hj.HOTSPOT_CELL_LABELS_SQL)
+
+
+def test_hotspots_top50_occupied(spark, sf_dir, duck):
+    assert_same_rows(hj.hotspots_top50_occupied(spark, sf_dir), duck, hj.HOTSPOTS_TOP50_OCCUPIED_SQL)
+
+
+def test_ingest_ride_csv(spark, sf_dir, duck):
+    assert_same_rows(hj.ingest_ride_csv(spark, sf_dir), duck, hj.INGEST_RIDE_CSV_SQL)
+
+
+def test_hotspots_from_ride_csv(spark, sf_dir, duck):
+    assert_same_rows(hj.hotspots_from_ride_csv(spark, sf_dir), duck, hj.HOTSPOTS_FROM_RIDE_CSV_SQL)
