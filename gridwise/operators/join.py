@@ -150,6 +150,39 @@ def _hot_cells(objects: DataFrame, n_partitions: int) -> DataFrame:
     )
 
 
+def join_cells(
+    o_cells: DataFrame,
+    w_cells: DataFrame,
+    keys: list[str],
+    strategy: str,
+    object_cols: list[str],
+) -> DataFrame:
+    """Equi-join exploded object and window cells on ``keys``.
+
+    Broadcasts the window cells when their row count is within the limit (or
+    when asked); otherwise shuffles both sides, spreading the object rows of
+    hot cells over :data:`SALTS` sub-keys and copying the matching window
+    rows to each.
+    """
+    use_broadcast = strategy == "broadcast" or (
+        strategy == "auto" and has_at_most(w_cells, BROADCAST_MAX_ROWS)
+    )
+    if use_broadcast:
+        return o_cells.join(F.broadcast(w_cells), keys)
+    n_part = int(o_cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(_hot_cells(o_cells, n_part))
+    o_s = o_cells.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in object_cols]), F.lit(SALTS)))
+        .otherwise(F.lit(0)),
+    ).drop("_hot")
+    w_s = w_cells.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    return o_s.join(w_s, keys + ["_salt"]).drop("_salt")
+
+
 def grid_join(
     windows: DataFrame,
     objects: DataFrame,
@@ -200,24 +233,7 @@ def grid_join(
         o_cells = _explode_point(o, base, w_levels)
 
     keys = ["_level", "_cx", "_cy"]
-    use_broadcast = strategy == "broadcast" or (
-        strategy == "auto" and has_at_most(w_cells, BROADCAST_MAX_ROWS)
-    )
-    if use_broadcast:
-        pairs = o_cells.join(F.broadcast(w_cells), keys)
-    else:
-        n_part = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = F.broadcast(_hot_cells(o_cells, n_part))
-        o_s = o_cells.join(hot, keys, "left").withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in o.columns]), F.lit(SALTS)))
-            .otherwise(F.lit(0)),
-        ).drop("_hot")
-        w_s = w_cells.join(hot, keys, "left").withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))),
-        ).drop("_hot")
-        pairs = o_s.join(w_s, keys + ["_salt"]).drop("_salt")
+    pairs = join_cells(o_cells, w_cells, keys, strategy, list(o.columns))
 
     cond = (F.col("_level") == F.greatest(F.col("w_level"), F.col("o_level"))) & _match_condition(
         predicate, object_is_box
@@ -389,13 +405,7 @@ def polygon_point_join(polys: DataFrame, points: DataFrame, cell_size: float | N
     o = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     o_cells = _explode_point(o, base, w_levels)
     keys = ["_level", "_cx", "_cy"]
-    use_broadcast = strategy == "broadcast" or (
-        strategy == "auto" and has_at_most(kept, BROADCAST_MAX_ROWS)
-    )
-    if use_broadcast:
-        pairs = o_cells.join(F.broadcast(kept), keys)
-    else:
-        pairs = o_cells.join(kept, keys)
+    pairs = join_cells(o_cells, kept, keys, strategy, list(o.columns))
     pairs = pairs.where(F.col("_level") == F.col("w_level"))
     inside = F.col("_band").isNull() | F.expr(_band_parity_inside_sql("x", "y", "_band", "_nrings"))
     out_cols = [c for c in polys.columns if c != "rings" and c not in BOX_COLS] + [

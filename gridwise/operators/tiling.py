@@ -37,6 +37,8 @@ HILBERT_SIDE = 1 << HILBERT_ORDER
 OVERFLOW_TILE = -1
 # Tilings larger than this are refused: they would no longer fit every task.
 MAX_TILES = 65536
+# Sub-keys a tile's rows are spread over when a join by tile must shuffle.
+TILE_SALTS = 16
 
 
 def sample_size(n_rows: int, n_tiles: int) -> int:
@@ -316,9 +318,15 @@ def write_clustered(
             "tile_id", F.when(F.col("hkey").isNull(), F.lit(OVERFLOW_TILE)).otherwise(F.lit(0)).cast("int")
         )
     data = keyed.drop("_px", "_py")
+    # Range partitioning on (tile, key, row hash) keeps each output file a
+    # contiguous stretch of the curve and splits a crowded tile, even one
+    # position holding a third of the rows, over several tasks.
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     (
-        data.repartition(max(1, min(n_tiles, 4096)), "tile_id")
-        .sortWithinPartitions("tile_id", "hkey")
+        data.withColumn("_tb", tiebreak)
+        .repartitionByRange(max(1, min(n_tiles, 4096)), "tile_id", "hkey", "_tb")
+        .sortWithinPartitions("tile_id", "hkey", "_tb")
+        .drop("_tb")
         .write.partitionBy("tile_id")
         .parquet(f"{path}/data")
     )

@@ -89,8 +89,15 @@ def join_rect_points_tiled(spark: SparkSession, folder: str) -> DataFrame:
     points = tl.assign_tiles(landmark_points(spark, folder), tiles, home=True)
     boxes = tl.assign_tiles(zip_boxes(spark, folder), tiles)
     if has_at_most(boxes, BROADCAST_MAX_ROWS):
-        boxes = F.broadcast(boxes)
-    pairs = points.join(boxes, "tile_id").where(
+        pairs = points.join(F.broadcast(boxes), "tile_id")
+    else:
+        # A crowded tile would land in one task: spread each tile's points
+        # over sub-keys and copy its boxes to every sub-key.
+        salts = tl.TILE_SALTS
+        points = points.withColumn("_salt", F.pmod(F.xxhash64("point_id"), F.lit(salts)))
+        boxes = boxes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        pairs = points.join(boxes, ["tile_id", "_salt"])
+    pairs = pairs.where(
         (F.col("tile_id") == F.col("home_tile"))
         & F.col("x").between(F.col("xmin"), F.col("xmax"))
         & F.col("y").between(F.col("ymin"), F.col("ymax"))

@@ -62,3 +62,32 @@ def test_edge_cases_of_boxes_and_points(spark):
 def test_broadcast_join_has_no_cartesian_product(spark, sf_dir):
     plan = jj.join_rect_points(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_hot_cell_shuffle_path_matches_broadcast(spark):
+    # Made-up points: a third of them share one position (a cab stand), the rest spread out.
+    from pyspark.sql import functions as F
+    n = 30000
+    pts = spark.range(n).select(
+        F.col("id").alias("point_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0.5)).otherwise((F.col("id") % 997) / 100.0).alias("x"),
+        F.when(F.col("id") % 3 == 0, F.lit(0.5)).otherwise((F.col("id") % 991) / 100.0).alias("y"),
+    )
+    boxes = spark.createDataFrame(
+        [("stand", 0.4, 0.4, 0.6, 0.6), ("wide", 0.0, 0.0, 5.0, 5.0), ("far", 8.0, 8.0, 9.0, 9.0)],
+        "zcta string, xmin double, ymin double, xmax double, ymax double",
+    )
+    via_broadcast = grid_join(boxes, pts, strategy="broadcast", cell_size=0.05).groupBy("zcta").count()
+    via_shuffle = grid_join(boxes, pts, strategy="shuffle", cell_size=0.05).groupBy("zcta").count()
+    assert sorted(map(tuple, via_broadcast.collect())) == sorted(map(tuple, via_shuffle.collect()))
+
+
+def test_polygon_join_strategies_agree(spark, sf_dir):
+    from gridwise.operators.join import polygon_point_join
+    from gridwise.sources.tables import pickup_points
+    from gridwise.sources.zones import zones_table
+    zones = zones_table(spark, sf_dir).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
+    pts = pickup_points(spark, sf_dir)
+    a = polygon_point_join(zones, pts, strategy="broadcast").select("zone_id", "ride_id")
+    b = polygon_point_join(zones, pts, strategy="shuffle").select("zone_id", "ride_id")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
