@@ -12,9 +12,6 @@ arguments are SQL expressions (column names or literals).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def _lit(v) -> str:
     return f"CAST({float(v)!r} AS DOUBLE)" if isinstance(v, (int, float)) else str(v)
@@ -23,14 +20,6 @@ def _lit(v) -> str:
 # --- boxes and circles -----------------------------------------------------
 
 
-def box_contains_point(px, py, xmin, ymin, xmax, ymax) -> Column:
-    """Closed box contains the point; edges and corners count."""
-    c = F.col if isinstance(px, str) else (lambda v: v)
-    return (
-        (c(px) >= xmin) & (c(px) <= xmax) & (c(py) >= ymin) & (c(py) <= ymax)
-    )
-
-
 def box_distance_sql(qx, qy, pre: str = "") -> str:
     """Euclidean distance from a point to a closed box; 0 inside or on the edge."""
     qx, qy = _lit(qx), _lit(qy)
@@ -49,11 +38,6 @@ def circle_box_sql(r: str = "r") -> dict[str, str]:
     }
 
 
-def squared_distance_sql(ax, ay, bx, by) -> str:
-    ax, ay, bx, by = map(_lit, (ax, ay, bx, by))
-    return f"(({ax}) - ({bx})) * (({ax}) - ({bx})) + (({ay}) - ({by})) * (({ay}) - ({by}))"
-
-
 # --- rings ----------------------------------------------------------------
 #
 # A ring ``r`` is an array of points; its edges are (r[i], r[i + 1]) for
@@ -156,21 +140,6 @@ def point_polygon_distance_sql(px, py, rings: str) -> str:
     return f"CASE WHEN {point_covered_by_polygon_sql(px, py, rings)} THEN 0D ELSE {nearest} END"
 
 
-def point_clearly_inside_sql(px, py, rings: str, margin: float) -> str:
-    """Strictly inside and farther than ``margin`` from every ring.
-
-    For points computed in floating point that may sit on a boundary up to
-    rounding (midpoints of cut edges), this reads "on the boundary" as
-    "not inside".
-    """
-    seg = point_segment_distance_sql(px, py, "r[i]", "r[i + 1]")
-    nearest = (
-        f"array_min(transform({rings}, r -> "
-        f"array_min(transform({_edges('r')}, i -> {seg}))))"
-    )
-    return f"({point_in_polygon_sql(px, py, rings)} AND {nearest} > {float(margin)!r}D)"
-
-
 def ring_box_sql(r: str) -> dict[str, str]:
     """Bounding box of one ring."""
     return {

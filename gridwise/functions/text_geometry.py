@@ -179,8 +179,3 @@ def parse_geojson(line: Column, allowed: tuple[str, ...] | None = None) -> Colum
         F.when(reason.isNull(), parts).alias("parts"),
         reason.alias("reason"),
     )
-
-
-def split_fields(line: Column, sep: str) -> Column:
-    """Fields of a delimited line (no quoting)."""
-    return F.split(line, "\t" if sep == "tsv" else ",")

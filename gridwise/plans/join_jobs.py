@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwise.functions import geometry as geo
 from gridwise.operators.join import distance_join as _distance_join
 from gridwise.operators.join import grid_join, polygon_point_join
 from gridwise.session import BROADCAST_MAX_ROWS, has_at_most

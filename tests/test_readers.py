@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridwise.operators import hotspot as hs
 from gridwise.plans import ingest_jobs as ij

@@ -1,6 +1,5 @@
 """Polygon union on made-up shapes with known answers, and on the zones."""
 
-import os
 import random
 
 import pytest

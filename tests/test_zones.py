@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridwise.functions import geometry as geo
-from gridwise.operators.join import grid_join
 from gridwise.plans import join_jobs as jj
 from gridwise.plans import set_jobs as sj
 from gridwise.plans import zone_jobs as zj
