@@ -208,7 +208,7 @@ def fuel_station_pickups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL: brute-force pairs over tables registered under their own names.
+# The same results in brute-force SQL over tables registered under their own names.
 _PTS = "(SELECT point_id, x, y FROM landmarks WHERE x IS NOT NULL AND y IS NOT NULL)"
 _BOXES = (
     "(SELECT DISTINCT zcta, least(x1, x2) AS xmin, least(y1, y2) AS ymin, "

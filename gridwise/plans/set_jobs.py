@@ -211,7 +211,7 @@ def zip_box_knn_workload(spark: SparkSession, folder: str) -> DataFrame:
     return q.knn(zip_boxes(spark, folder), *QUERY_POINT, 1000, "zcta")
 
 
-# Reference SQL over tables registered under their own names.
+# The same results in plain SQL over tables registered under their own names.
 _PTS = "(SELECT point_id, x, y FROM landmarks WHERE x IS NOT NULL AND y IS NOT NULL)"
 _BOXES = (
     "(SELECT DISTINCT zcta, least(x1, x2) AS xmin, least(y1, y2) AS ymin, "

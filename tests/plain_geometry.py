@@ -1,4 +1,4 @@
-"""Plain-Python polygon reference used to check the Spark expressions."""
+"""Plain-Python polygon geometry used to check the Spark expressions."""
 
 from __future__ import annotations
 

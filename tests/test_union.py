@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridwise.functions import geometry as geo
 from gridwise.operators.union import polygon_union
 from gridwise.plans import zone_jobs as zj
-import polygon_reference as ref
+import plain_geometry as ref
 
 
 def sq(x0, y0, x1, y1, cw=False):

@@ -1,4 +1,4 @@
-"""Zone parsing and exact polygon predicates against a plain-Python reference."""
+"""Zone parsing and exact polygon predicates against plain-Python geometry."""
 
 import os
 
@@ -10,17 +10,17 @@ from gridwise.functions import geometry as geo
 from gridwise.plans import join_jobs as jj
 from gridwise.plans import set_jobs as sj
 from gridwise.plans import zone_jobs as zj
-import polygon_reference as ref
+import plain_geometry as ref
 from conftest import data_root
 
 
-def reference_zones(folder):
+def expected_zones(folder):
     con = duckdb.connect()
     rows = con.execute(f"SELECT zone_id, wkt FROM '{folder}/zone_shapes.parquet'").fetchall()
     return {z: r for z, w in rows if (r := ref.parse_polygon_wkt(w)) is not None}
 
 
-def reference_pickups(folder):
+def expected_pickups(folder):
     con = duckdb.connect()
     return con.execute(
         f"SELECT DISTINCT ride_id, pickup_lon, pickup_lat FROM '{folder}/cab_rides.parquet' "
@@ -28,9 +28,9 @@ def reference_pickups(folder):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_valid_zones_match_reference(spark, scale):
+def test_valid_zones_match_plain_parser(spark, scale):
     folder = os.path.join(data_root(), scale)
-    want = reference_zones(folder)
+    want = expected_zones(folder)
     got = {r.zone_id: r for r in zj.read_zone_shapes(spark, folder).collect()}
     assert set(got) == set(want)
     for z, rings in want.items():
@@ -40,10 +40,10 @@ def test_valid_zones_match_reference(spark, scale):
         assert g.xmin == min(p[0] for p in rings[0]) and g.ymax == max(p[1] for p in rings[0])
 
 
-def test_point_in_zone_pairs_match_reference(spark, sf_dir):
-    zones = reference_zones(sf_dir)
+def test_point_in_zone_pairs_match_plain_test(spark, sf_dir):
+    zones = expected_zones(sf_dir)
     want = set()
-    for ride_id, x, y in reference_pickups(sf_dir):
+    for ride_id, x, y in expected_pickups(sf_dir):
         x, y = x + 0.0, y + 0.0
         for z, rings in zones.items():
             xs = [p[0] for p in rings[0]]
@@ -54,8 +54,8 @@ def test_point_in_zone_pairs_match_reference(spark, sf_dir):
     assert got == want
 
 
-def test_range_and_knn_over_zones_match_reference(spark, sf_dir):
-    zones = reference_zones(sf_dir)
+def test_range_and_knn_over_zones_match_plain_geometry(spark, sf_dir):
+    zones = expected_zones(sf_dir)
     x0, y0, x1, y1 = sj.CITY_WINDOW
     qx, qy = sj.CITY_POINT
     ranked = sorted((ref.distance(qx, qy, r), z) for z, r in zones.items())[:5]
