@@ -9,7 +9,7 @@ higher-order functions over the pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwise.functions.numbers import parse_number
@@ -179,3 +179,43 @@ def parse_geojson(line: Column, allowed: tuple[str, ...] | None = None) -> Colum
         F.when(reason.isNull(), parts).alias("parts"),
         reason.alias("reason"),
     )
+
+
+def parse_wkt_polygons(df: DataFrame, col: str) -> DataFrame:
+    """``df`` with ``rings`` and ``reason`` parsed from the POLYGON text in ``col``.
+
+    The same rules as :func:`parse_wkt_polygon`, computed in three
+    projections (tokens, then points, then checks) so each intermediate
+    array is built once per row rather than once per use.
+    """
+    wkt = F.col(col)
+    body = F.regexp_extract(wkt, r"(?is)^\s*POLYGON\s*\((.*)\)\s*$", 1)
+    staged = df.withColumns(
+        {
+            "_has_kw": wkt.rlike(r"(?is)^\s*POLYGON\s*\(.*\)\s*$"),
+            "_shape_ok": body.rlike(r"^\s*\([^()]*\)(\s*,\s*\([^()]*\))*\s*$"),
+            "_tokens": F.transform(
+                _wkt_groups(body),
+                lambda g: F.transform(F.split(strip(g), r"\s*,\s*"), lambda s: F.split(strip(s), r"\s+")),
+            ),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            "_sizes_ok": F.forall("_tokens", lambda r: F.forall(r, lambda t: F.size(t) == 2)),
+            "_rings": F.transform("_tokens", _pairs_from_tokens),
+        }
+    )
+    rings = F.col("_rings")
+    numbers_ok = F.forall(rings, lambda r: _all_points_ok(r))
+    reason = (
+        F.when(wkt.isNull(), F.lit("null text"))
+        .when(~F.col("_has_kw"), F.lit("not a POLYGON"))
+        .when(~F.col("_shape_ok"), F.lit("malformed rings"))
+        .when(~F.col("_sizes_ok") | ~numbers_ok, F.lit("bad coordinate"))
+        .when(~_closed_rings_ok(rings), F.lit("ring not closed or too short"))
+    )
+    staged = staged.withColumn("reason", reason)
+    return staged.withColumn(
+        "rings", F.when(F.col("reason").isNull(), rings)
+    ).drop("_has_kw", "_shape_ok", "_tokens", "_sizes_ok", "_rings")

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from gridwise.functions import geometry as geo
 from gridwise.session import new_job_dir, spread
-from gridwise.functions.text_geometry import parse_wkt_polygon
+from gridwise.functions.text_geometry import parse_wkt_polygons
 from gridwise.sources.tables import read_table
 
 
 def parsed_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone row with ``rings`` (null when invalid) and a quarantine ``reason``."""
     z = spread(read_table(spark, folder, "zone_shapes").select("zone_id", "wkt"))
-    return z.select("zone_id", parse_wkt_polygon(F.col("wkt")).alias("p")).select(
-        "zone_id", "p.rings", "p.reason"
-    )
+    return parse_wkt_polygons(z, "wkt").select("zone_id", "rings", "reason")
 
 
 def with_polygon_box(df: DataFrame, rings: str = "rings") -> DataFrame:
