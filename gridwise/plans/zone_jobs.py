@@ -10,6 +10,7 @@ from gridwise.functions import geometry as geo
 from gridwise.functions.numbers import no_negative_zero
 from gridwise.operators.join import grid_join
 from gridwise.operators.union import polygon_union as _polygon_union
+from gridwise.operators.union import shared_boundaries
 from gridwise.session import new_job_dir, spread
 from gridwise.sources.tables import landmark_points, read_table
 from gridwise.sources.writers import point_geojson, write_points_geojson as _write_geojson
@@ -68,6 +69,18 @@ def polygon_union(spark: SparkSession, folder: str) -> DataFrame:
     return _polygon_union(zones, "zone_id")
 
 
+def zone_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of valid zones sharing a stretch of boundary, with its length.
+
+    The neighbourhood a zone-level hot-spot score needs: zones are neighbours
+    when their boundaries share a segment, not merely when their boxes meet.
+    """
+    zones = zones_table(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
+    return shared_boundaries(zones, "zone_id").select(
+        F.col("id_a").alias("zone_a"), F.col("id_b").alias("zone_b"), "shared_length"
+    )
+
+
 def ride_pickup_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every ride row with a pickup position as a point ``(ride_id, x, y, pickup_at)``."""
     rides = read_table(spark, folder, "cab_rides")

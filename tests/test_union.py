@@ -65,3 +65,12 @@ def test_zone_union_covers_the_same_points(spark, sf_dir):
         on_edge = any(ref.on_boundary(x, y, z) for z in zones.values())
         if not on_edge:
             assert in_zones == in_union, (x, y)
+
+
+def test_shared_boundaries(spark):
+    from gridwise.operators.union import shared_boundaries
+    # Made-up squares: 0 and 1 share a full edge, 1 and 2 share half an edge, 0 and 3 touch at a corner.
+    shapes = [[sq(0, 0, 1, 1)], [sq(1, 0, 2, 1)], [sq(2, 0.5, 3, 1.5)], [sq(-1, -1, 0, 0)]]
+    got = {(r.id_a, r.id_b): round(r.shared_length, 9)
+           for r in shared_boundaries(polys_df(spark, shapes), "pid").collect()}
+    assert got == {(0, 1): 1.0, (1, 2): 0.5}
