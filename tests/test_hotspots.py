@@ -52,3 +52,45 @@ def test_ingest_ride_csv(spark, sf_dir, duck):
 
 def test_hotspots_from_ride_csv(spark, sf_dir, duck):
     assert_same_rows(hj.hotspots_from_ride_csv(spark, sf_dir), duck, hj.HOTSPOTS_FROM_RIDE_CSV_SQL)
+
+
+def _rides(spark, rows):
+    import datetime as dt
+    data = [(i, dt.datetime(*t), lon, lat) for i, (t, lon, lat) in enumerate(rows)]
+    return spark.createDataFrame(data, "ride_id long, ts timestamp_ntz, lon double, lat double")
+
+
+def test_even_counts_give_no_scores(spark):
+    from gridwise.operators import hotspot as hs
+    # Made-up rides: one per day in one cell, so every occupied cell counts 1.
+    rows = [((2015, 1, d, 12), -74.0, 40.7) for d in range(1, 32)]
+    top = hs.hotspots(_rides(spark, rows), id_col="ride_id", origin="data", population="occupied")
+    assert top.count() == 0
+
+
+def test_other_months_are_left_out_and_labels_use_own_axis(spark):
+    from gridwise.operators import hotspot as hs
+    # Made-up rides: a January peak far from the grid diagonal, plus February rides that must not count.
+    rows = [((2015, 1, 5, h), -74.20, 40.85) for h in range(10)]
+    rows += [((2015, 1, 20, 1), -73.75, 40.55), ((2015, 1, 9, 1), -74.0, 40.7)]
+    rows += [((2015, 2, 5, h), -73.75, 40.55) for h in range(20)]
+    top = hs.hotspots(_rides(spark, rows), id_col="ride_id", k=27).collect()
+    # Every cell of the peak's 3x3x3 block sees the same sum and weight, so they tie.
+    assert len({r.z_score for r in top}) == 1
+    assert {(r.cell_lat, r.cell_lon, r.time_step) for r in top} == {
+        (lat, lon, t) for lat in (4084, 4085, 4086) for lon in (-7421, -7420, -7419) for t in (3, 4, 5)
+    }
+    assert [(r.cell_lat, r.cell_lon, r.time_step) for r in top][:2] == [(4084, -7421, 3), (4084, -7421, 4)]
+
+
+def test_data_origin_grid_in_another_hemisphere(spark):
+    from gridwise.operators import hotspot as hs
+    import datetime as dt
+    # Made-up rides south of the equator and east of Greenwich.
+    rows = [((2015, 1, 3, h), 151.20 + 0.001 * h, -33.87) for h in range(5)]
+    rows += [((2015, 1, 3, 1), 151.23, -33.85), ((2015, 1, 4, 1), 151.25, -33.83)]
+    df = _rides(spark, rows)
+    cube = hs.data_cube(df, "lon", "lat", dt.date(2015, 1, 1), 31)
+    cells = hs.assign_cells(df, "lon", "lat", "ts", cube, clamp=False).withColumns(hs.cell_labels(cube))
+    got = {(r.cx, r.cy, r.cell_lon, r.cell_lat) for r in cells.collect()}
+    assert (0, 0, 15120, -3387) in got and (5, 4, 15125, -3383) in got
