@@ -35,7 +35,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir, spread
+from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir
 
 LEVEL_FACTOR = 8
 SPAN_CELLS = 8
@@ -241,8 +241,7 @@ def grid_join(
     if object_is_box:
         cond = cond & _reference_point_ok(base)
     if refine is not None:
-        pairs = spread(pairs.where(cond))
-        cond = refine
+        cond = cond & refine
     out_cols = [c for c in w.columns if c != "w_level"] + [
         c for c in (o.columns if object_is_box else objects.columns) if c != "o_level"
     ]
@@ -411,4 +410,4 @@ def polygon_point_join(polys: DataFrame, points: DataFrame, cell_size: float | N
     out_cols = [c for c in polys.columns if c != "rings" and c not in BOX_COLS] + [
         f"w_{c}" for c in BOX_COLS
     ] + list(points.columns)
-    return spread(pairs).where(inside).select(*out_cols)
+    return pairs.where(inside).select(*out_cols)

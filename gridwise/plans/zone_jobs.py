@@ -40,7 +40,7 @@ def polygon_contains_pairs(windows: DataFrame, objects: DataFrame) -> DataFrame:
     The test runs in stages: piece midpoints and hole points are computed
     once per pair as columns, then checked against the window.
     """
-    cands = spread(grid_join(windows, objects, "contains"))
+    cands = grid_join(windows, spread(objects), "contains")
     same = F.col("window_rings") == F.col("object_rings")
     staged = cands.where(~same).withColumns(
         {

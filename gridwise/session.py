@@ -66,8 +66,14 @@ def spread(df: DataFrame) -> DataFrame:
     when each row then costs real work (polygon parsing, exact geometry
     tests), a round-robin shuffle of the few rows first lets every core
     share the work.  Inputs that already have enough partitions are left
-    alone.
+    alone, and so is any plan that already shuffles.  Apply it to the small
+    input itself, before joins.
     """
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan:
+        # Its partitioning is already set by a shuffle; asking for the
+        # partition count would run the upstream stages, so leave it.
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -49,4 +49,4 @@ def zones_table(spark: SparkSession, folder: str, area: bool = False) -> DataFra
     """
     out = new_job_dir(spark, "valid_zones")
     valid_zones(spark, folder, area=area).write.parquet(out)
-    return spark.read.parquet(out)
+    return spread(spark.read.parquet(out))
