@@ -105,3 +105,60 @@ SELECT ride_id, CASE WHEN pickup_lon = 0 THEN 0.0 ELSE pickup_lon END AS x,
   CASE WHEN pickup_lat = 0 THEN 0.0 ELSE pickup_lat END AS y, pickup_at
 FROM cab_rides WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL
 """
+
+
+# The valid zones in plain SQL: strict POLYGON text, numbers, closed rings of
+# at least four points.  The queries below are stated over it.
+VALID_ZONES_SQL = r"""
+WITH z AS (
+  SELECT zone_id, wkt, regexp_extract(wkt, '(?is)^\s*POLYGON\s*\((.*)\)\s*$', 1) AS body FROM zone_shapes
+),
+g AS (
+  SELECT zone_id, regexp_extract_all(body, '\(([^()]*)\)', 1) AS grp FROM z
+  WHERE wkt IS NOT NULL AND regexp_matches(wkt, '(?is)^\s*POLYGON\s*\(.*\)\s*$')
+    AND regexp_matches(body, '^\s*\([^()]*\)(\s*,\s*\([^()]*\))*\s*$')
+),
+t AS (
+  SELECT zone_id, list_transform(grp, lambda r: list_transform(string_split_regex(trim(r), '\s*,\s*'),
+    lambda p: string_split_regex(trim(p), '\s+'))) AS toks FROM g
+),
+ok AS (
+  SELECT zone_id, toks FROM t
+  WHERE list_bool_and(list_transform(toks, lambda ring: len(ring) >= 4
+      AND list_bool_and(list_transform(ring, lambda q: len(q) = 2 AND regexp_matches(q[1], '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AND regexp_matches(q[2], '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')))))
+),
+rings AS (
+  SELECT zone_id, list_transform(toks, lambda ring: list_transform(ring, lambda q: {'x': CAST(q[1] AS DOUBLE), 'y': CAST(q[2] AS DOUBLE)})) AS rings FROM ok
+)
+SELECT zone_id, rings FROM rings
+WHERE list_bool_and(list_transform(rings, lambda r: r[1].x = r[-1].x AND r[1].y = r[-1].y))
+"""
+_ZBOX = (
+    "(SELECT zone_id, list_min(list_transform(rings[1], lambda p: p.x)) AS xmin, "
+    "list_min(list_transform(rings[1], lambda p: p.y)) AS ymin, "
+    "list_max(list_transform(rings[1], lambda p: p.x)) AS xmax, "
+    "list_max(list_transform(rings[1], lambda p: p.y)) AS ymax FROM (" + VALID_ZONES_SQL + "))"
+)
+POLYGON_BOUNDS_SQL = f"SELECT zone_id, xmin, ymin, xmax, ymax FROM {_ZBOX}"
+EXTENT_POLYGONS_SQL = f"SELECT count(*) AS n, min(xmin), min(ymin), max(xmax), max(ymax) FROM {_ZBOX}"
+RANGE_POLYGONS_WITHIN_SQL = (
+    f"SELECT zone_id FROM {_ZBOX} WHERE xmin >= -74.01 AND xmax <= -73.91 AND ymin >= 40.70 AND ymax <= 40.80"
+)
+RANGE_POLYGONS_BBOX_SQL = (
+    f"SELECT zone_id FROM {_ZBOX} WHERE xmin <= -73.91 AND xmax >= -74.01 AND ymin <= 40.80 AND ymax >= 40.70"
+)
+JOIN_POLYGON_POLYGON_BBOX_SQL = (
+    f"SELECT w.zone_id AS window_zone_id, o.zone_id AS object_zone_id FROM {_ZBOX} w JOIN {_ZBOX} o "
+    "ON o.xmin <= w.xmax AND o.xmax >= w.xmin AND o.ymin <= w.ymax AND o.ymax >= w.ymin"
+)
+JOIN_POLYGON_POINTS_BBOX_SQL = (
+    f"SELECT z.zone_id, p.ride_id FROM {_ZBOX} z JOIN (SELECT DISTINCT ride_id, pickup_lon AS x, pickup_lat AS y "
+    "FROM cab_rides WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) p "
+    "ON p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax"
+)
+DATASET_COUNT_SQL = (
+    "SELECT (SELECT count(*) FROM landmarks WHERE x IS NOT NULL AND y IS NOT NULL) AS n_points, "
+    "(SELECT count(*) FROM zip_boxes) AS n_boxes, "
+    "(SELECT count(*) FROM (SELECT DISTINCT * FROM zip_boxes)) AS n_distinct_boxes, "
+    f"(SELECT count(*) FROM {_ZBOX}) AS n_zones"
+)

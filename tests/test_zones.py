@@ -130,3 +130,17 @@ def test_polygon_meets_window_cases(spark):
     assert {r[0] for r in in_hole.select("zone_id").collect()} == {1, 2, 4, 5, 6}
     touching = shapes.where(F.expr(geo.polygon_meets_box_sql("rings", 6.0, 0.5, 7.0, 1.0)))
     assert 1 in {r[0] for r in touching.select("zone_id").collect()}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (sj.polygon_bounds, zj.POLYGON_BOUNDS_SQL),
+    (sj.extent_polygons, zj.EXTENT_POLYGONS_SQL),
+    (sj.range_polygons_within, zj.RANGE_POLYGONS_WITHIN_SQL),
+    (sj.range_polygons_bbox, zj.RANGE_POLYGONS_BBOX_SQL),
+    (jj.join_polygon_polygon_bbox, zj.JOIN_POLYGON_POLYGON_BBOX_SQL),
+    (jj.join_polygon_points_bbox, zj.JOIN_POLYGON_POINTS_BBOX_SQL),
+    (sj.dataset_count, zj.DATASET_COUNT_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_zone_box_queries_match_sql(spark, sf_dir, duck, job, sql):
+    from conftest import assert_same_rows
+    assert_same_rows(job(spark, sf_dir), duck, sql)
