@@ -1,0 +1,30 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from every node of ``links`` (a, b).
+
+    Returns ``node`` and ``component``.  Each round every node takes the smallest
+    label among its own and its neighbours', then the label of that label, so
+    long chains shorten by half.  Labels are checkpointed between the rounds and
+    never leave the cluster.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    labels = labels.withColumn("component", F.least("node", "component")).checkpoint()
+    while True:
+        near = (
+            both.join(labels.withColumnRenamed("node", "b"), "b")
+            .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
+        )
+        taken = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("new"))
+        further = labels.select(F.col("node").alias("new"), F.col("component").alias("further"))
+        moved = taken.join(further, "new").select("node", "old", F.least("new", "further").alias("component")).checkpoint()
+        labels = moved.select("node", "component")
+        if moved.where("old != component").isEmpty():
+            return labels

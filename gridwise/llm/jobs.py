@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwise.llm import fingerprints, mixing, sharding, vector_search, warc
+from gridwise.llm import fingerprints, mixing, near_duplicates, sharding, vector_search, warc
 from gridwise.session import checkpoint_root, new_job_dir
 from gridwise.sources.tables import read_table
 
@@ -67,3 +67,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", vector_search.quantised("embedding").alias("v")
     )
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), "vec_id", "v")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    checkpoint_root(spark)
+    documents = read_table(spark, folder, "documents")
+    return near_duplicates.near_duplicates(documents).withColumnRenamed("id", "doc_id")
