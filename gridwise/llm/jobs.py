@@ -6,13 +6,17 @@ to a whole table and returns a small row of results per record.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwise.llm import fingerprints, mixing, near_duplicates, sharding, vector_search, warc
+from gridwise.llm import fingerprints, mixing, near_duplicates, sharding, token_counts, vector_search, warc
 from gridwise.session import checkpoint_root, new_job_dir
 from gridwise.sources.tables import read_table
 
+VOCABULARY = "byte_bpe_50k.json"
+
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that a mix of the sources at 3 : 1 : 2 takes."""
@@ -74,3 +78,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     documents = read_table(spark, folder, "documents")
     return near_duplicates.near_duplicates(documents).withColumnRenamed("id", "doc_id")
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and if they exceed a context of 512."""
+    counted = token_counts.count_tokens(
+        read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    )
+    return counted.withColumnRenamed("key", "doc_id").withColumn("over_limit", F.col("n_tokens") > 512)
