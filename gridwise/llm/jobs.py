@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwise.llm import fingerprints, mixing, near_duplicates, sharding, token_counts, vector_search, warc
+from gridwise.llm import fingerprints, mixing, near_duplicates, packing, sharding, token_counts, vector_search, warc
 from gridwise.session import checkpoint_root, new_job_dir
 from gridwise.sources.tables import read_table
 
@@ -86,3 +86,10 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     )
     return counted.withColumnRenamed("key", "doc_id").withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences of 1024 tokens."""
+    checkpoint_root(spark)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer).withColumnRenamed("key", "doc_id")
