@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwise.llm import fingerprints, mixing, near_duplicates, packing, sharding, token_counts, vector_search, warc
+from gridwise.llm import fingerprints, language, mixing, near_duplicates, packing, sharding, token_counts, toxicity, vector_search, warc
 from gridwise.session import checkpoint_root, new_job_dir
 from gridwise.sources.tables import read_table
 
@@ -93,3 +93,26 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer).withColumnRenamed("key", "doc_id")
+
+
+def remainder(key: str, by: int) -> Column:
+    """CRC-32 of a key's text modulo ``by``, which splits rows for fitting and testing."""
+    return F.crc32(F.col(key).cast("string")) % by
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labels."""
+    documents = read_table(spark, folder, "documents")
+    model = language.fit_languages(documents.where(remainder("doc_id", 4) != 2))
+    found = language.identify_languages(documents, model, carry=["doc_id"])
+    return found.select("record.doc_id", (remainder("record.doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(remainder("doc_id", 3) != 1)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels), carry=["doc_id"])
+    return scored.select(
+        "record.doc_id", (remainder("record.doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
