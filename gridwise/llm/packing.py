@@ -76,7 +76,7 @@ def cut_pieces(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int,
 
 def _by_size(frames: Iterator[pd.DataFrame]) -> tuple[list, list]:
     """Documents (size, row) and gaps (size, sequence), largest first."""
-    whole = pd.concat(frames).sort_values(["size", "row"], ascending=[False, True])
+    whole = pd.concat([_state([], [], []), *frames]).sort_values(["size", "row"], ascending=[False, True])
     split = [whole[whole.kind == k] for k in (DOCUMENT, GAP)]
     return [list(zip(x["size"].tolist(), x.row.tolist())) for x in split]
 
@@ -85,7 +85,7 @@ def _state(placed: list, documents: list, gaps: list) -> pd.DataFrame:
     rows = [(PLACED, row, size, sequence, offset) for row, size, sequence, offset in placed]
     rows += [(DOCUMENT, row, size, row, 0) for size, row in documents]
     rows += [(GAP, sequence, size, sequence, 0) for size, sequence in gaps]
-    return pd.DataFrame(rows, columns=["kind", "row", "size", "sequence_id", "offset"])
+    return pd.DataFrame(rows, columns=["kind", "row", "size", "sequence_id", "offset"], dtype="int64")
 
 
 def sweep(documents: list, gaps: list, capacity: int) -> tuple[list, list, list]:
