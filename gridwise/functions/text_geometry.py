@@ -148,7 +148,10 @@ def parse_geojson(line: Column, allowed: tuple[str, ...] | None = None) -> Colum
     LineString, one per ring for polygons).  Types outside ``allowed`` and
     broken or cut-off JSON give a reason.
     """
-    obj = F.from_json(line, "type string, coordinates string")
+    # Read as the only element of an array, so text after the object is an error.
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<type:string,coordinates:string>>")
+    is_array = line.rlike(r'"coordinates"\s*:\s*\[')
+    obj = F.when((F.size(objects) == 1) & is_array, objects[0])
     gtype = obj["type"]
     coords = F.regexp_replace(obj["coordinates"], r"\s+", "")
     n_open = F.size(F.split(coords, r"\[")) - 1

@@ -30,6 +30,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwise.session import checkpoint_root
+
 DEC = "decimal(20,9)"
 
 # The city envelope used by the taxi hot-spot job: (lon_min, lat_min, lon_max, lat_max).
@@ -70,11 +72,9 @@ def in_envelope(lon: str, lat: str, envelope=CITY_ENVELOPE) -> Column:
 def in_period(ts: str, start: dt.date, n_steps: int, step_days: int = 1) -> Column:
     """``start <= ts < start + n_steps * step_days`` on a timestamp column."""
     end = start + dt.timedelta(days=n_steps * step_days)
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end, dt.time())
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (
-        F.col(ts) < F.lit(hi).cast("timestamp_ntz")
-    )
+    # Cast from text: a Python datetime would be shifted into the session's zone.
+    lo, hi = (F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz") for day in (start, end))
+    return (F.col(ts) >= lo) & (F.col(ts) < hi)
 
 
 def fixed_cube(
@@ -182,17 +182,14 @@ def cell_labels(cube: Cube) -> dict[str, Column]:
     }
 
 
-def cell_counts(cells: DataFrame, id_col: str | None = None) -> DataFrame:
-    """Points per occupied cell ``(cx, cy, time_step, n)``.
+def cell_counts(cells: DataFrame) -> DataFrame:
+    """Points per occupied cell ``(cx, cy, time_step, n)``, stored for reuse.
 
-    With ``id_col``, copies of one point (same id) count once.  The copies are
-    removed by a shuffle hashed on the cell and the id together, so a crowded
-    cell is spread over many tasks; the count then aggregates map-side.
+    There is at most one row per cube cell, while the points behind it can be
+    many, so the counts are checkpointed and the points are read once.
     """
-    keys = ["cx", "cy", "time_step"]
-    if id_col is not None:
-        cells = cells.select(*keys, id_col).distinct()
-    return cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(cells.sparkSession)
+    return cells.groupBy("cx", "cy", "time_step").agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
 
 def all_cells(spark, cube: Cube) -> DataFrame:
@@ -336,13 +333,15 @@ def hotspots(
     if origin not in ("fixed", "data") or population not in ("all", "occupied"):
         raise ValueError("origin must be fixed or data; population all or occupied")
     kept = points.where(in_envelope(lon, lat, envelope) & in_period(ts, start, n_steps))
+    if id_col is not None:
+        kept = kept.dropDuplicates([id_col])
     if origin == "fixed":
         cube = fixed_cube(envelope, start, n_steps, cell_size)
         cells = assign_cells(kept, lon, lat, ts, cube, clamp=True)
     else:
         cube = data_cube(kept, lon, lat, start, n_steps, cell_size)
         cells = assign_cells(kept, lon, lat, ts, cube, clamp=False)
-    counts = cell_counts(cells, id_col)
+    counts = cell_counts(cells)
     sums = neighbor_sums(counts, cube)
     if population == "all":
         stats = moments(counts, cube.n_cells)

@@ -324,7 +324,7 @@ def write_clustered(
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     (
         data.withColumn("_tb", tiebreak)
-        .repartitionByRange(max(1, min(n_tiles, 4096)), "tile_id", "hkey", "_tb")
+        .repartitionByRange(n_tiles, "tile_id", "hkey", "_tb")
         .sortWithinPartitions("tile_id", "hkey", "_tb")
         .drop("_tb")
         .write.partitionBy("tile_id")
@@ -334,8 +334,10 @@ def write_clustered(
     lo_x, lo_y, hi_x, hi_y = ("xmin", "ymin", "xmax", "ymax") if is_box else ("x", "y", "x", "y")
     summary = stored.groupBy("tile_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.min(lo_x).alias("xmin"), F.min(lo_y).alias("ymin"),
-        F.max(hi_x).alias("xmax"), F.max(hi_y).alias("ymax"),
+        *[
+            F.when(F.col("tile_id") != OVERFLOW_TILE, edge).alias(name)
+            for name, edge in (("xmin", F.min(lo_x)), ("ymin", F.min(lo_y)), ("xmax", F.max(hi_x)), ("ymax", F.max(hi_y)))
+        ],
         F.min("hkey").alias("hkey_lo"), F.max("hkey").alias("hkey_hi"),
     )
     summary.write.parquet(f"{path}/tiles")

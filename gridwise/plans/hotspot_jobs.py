@@ -26,12 +26,15 @@ TOP_K = 50
 
 
 def _kept_rides(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw ride rows inside the envelope and January 2015 (copies not yet removed)."""
-    rides = read_table(spark, folder, "cab_rides")
-    return rides.where(
-        hs.in_envelope("pickup_lon", "pickup_lat")
-        & hs.in_period("pickup_at", JANUARY_2015, N_DAYS)
-    ).select("ride_id", "pickup_at", "pickup_lon", "pickup_lat")
+    """Each ride once, when its pickup lies inside the envelope and January 2015."""
+    return unique_rides(
+        spark,
+        folder,
+        "pickup_at",
+        "pickup_lon",
+        "pickup_lat",
+        where=hs.in_envelope("pickup_lon", "pickup_lat") & hs.in_period("pickup_at", JANUARY_2015, N_DAYS),
+    )
 
 
 def trips_in_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +57,7 @@ def cube_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def cube_cell_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-grid cell and day of each kept ride, one row per ride."""
     cube = hs.fixed_cube(start=JANUARY_2015, n_steps=N_DAYS)
-    rides = _kept_rides(spark, folder).dropDuplicates(["ride_id"])
+    rides = _kept_rides(spark, folder)
     cells = hs.assign_cells(rides, "pickup_lon", "pickup_lat", "pickup_at", cube)
     return cells.withColumns(hs.cell_labels(cube)).select(
         "ride_id", "cell_lat", "cell_lon", "time_step"
@@ -66,7 +69,7 @@ def _fixed_counts(spark: SparkSession, folder: str):
     cells = hs.assign_cells(
         _kept_rides(spark, folder), "pickup_lon", "pickup_lat", "pickup_at", cube
     )
-    return cube, hs.cell_counts(cells, "ride_id")
+    return cube, hs.cell_counts(cells)
 
 
 def cube_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +154,6 @@ def hotspots_top50(spark: SparkSession, folder: str) -> DataFrame:
         "pickup_lon",
         "pickup_lat",
         "pickup_at",
-        id_col="ride_id",
         start=JANUARY_2015,
         n_steps=N_DAYS,
         k=TOP_K,
@@ -165,7 +167,6 @@ def hotspots_top50_occupied(spark: SparkSession, folder: str) -> DataFrame:
         "pickup_lon",
         "pickup_lat",
         "pickup_at",
-        id_col="ride_id",
         start=JANUARY_2015,
         n_steps=N_DAYS,
         k=TOP_K,
@@ -177,9 +178,10 @@ def hotspots_top50_occupied(spark: SparkSession, folder: str) -> DataFrame:
 # Shared SQL pieces: kept rides, one per ride_id, and their fixed-grid cells.
 _KEPT_RIDES_SQL = """
 kept AS (
-  SELECT DISTINCT ride_id, pickup_at, pickup_lon, pickup_lat FROM cab_rides
+  SELECT DISTINCT ON (ride_id) ride_id, pickup_at, pickup_lon, pickup_lat FROM cab_rides
   WHERE pickup_lon BETWEEN -74.25 AND -73.70 AND pickup_lat BETWEEN 40.50 AND 40.90
     AND pickup_at >= TIMESTAMP '2015-01-01' AND pickup_at < TIMESTAMP '2015-02-01'
+  ORDER BY ride_id, received_at
 ),
 cells AS (
   SELECT ride_id,
@@ -214,8 +216,9 @@ scores AS (
 """
 
 TRIPS_IN_BOUNDS_SQL = """
-SELECT DISTINCT ride_id, pickup_at, pickup_lon, pickup_lat FROM cab_rides
+SELECT DISTINCT ON (ride_id) ride_id, pickup_at, pickup_lon, pickup_lat FROM cab_rides
 WHERE pickup_lon BETWEEN -74.25 AND -73.70 AND pickup_lat BETWEEN 40.50 AND 40.90
+ORDER BY ride_id, received_at
 """
 
 CUBE_CELL_ASSIGN_SQL = (
@@ -377,7 +380,7 @@ FROM v WHERE pickup_at IS NOT NULL
 HOTSPOTS_FROM_RIDE_CSV_SQL = (
     "WITH ingested AS (" + INGEST_RIDE_CSV_SQL + "),"
     + HOTSPOTS_TOP50_SQL[len("WITH"):].replace(
-        "SELECT DISTINCT ride_id, pickup_at, pickup_lon, pickup_lat FROM cab_rides",
+        "SELECT DISTINCT ON (ride_id) ride_id, pickup_at, pickup_lon, pickup_lat FROM cab_rides",
         "SELECT line_id AS ride_id, pickup_at, pickup_lon, pickup_lat FROM ingested",
-    )
+    ).replace("  ORDER BY ride_id, received_at\n", "")
 )

@@ -137,7 +137,7 @@ def zone_daily_pickups(spark: SparkSession, folder: str) -> DataFrame:
     jan = (F.col("pickup_at") >= F.lit("2015-01-01 00:00:00").cast("timestamp_ntz")) & (
         F.col("pickup_at") < F.lit("2015-02-01 00:00:00").cast("timestamp_ntz")
     )
-    rides = pickup_points(spark, folder, "pickup_at").where(jan)
+    rides = pickup_points(spark, folder, "pickup_at", where=jan)
     pairs = zone_pickup_pairs(_zone_windows(spark, folder), rides)
     day = F.datediff(F.to_date("pickup_at"), F.lit("2015-01-01").cast("date")).cast("bigint")
     return pairs.groupBy("zone_id", day.alias("time_step")).agg(

@@ -35,27 +35,30 @@ def hilbert_key(spark: SparkSession, folder: str) -> DataFrame:
     return tl.with_hilbert_key(landmark_points(spark, folder)).select("point_id", "hkey")
 
 
-def _sample_or_all(spark: SparkSession, folder: str) -> DataFrame:
-    """The tiling sample, or all points when the set is too small for one."""
+def _sampled_tiles(spark: SparkSession, folder: str, build) -> DataFrame:
+    """Tiles that ``build`` makes of the sample; one tile over all points without a sample."""
     pts = landmark_points(spark, folder)
     sample = tl.tiling_sample(pts, N_TILES)
-    return sample if not has_at_most(sample, 0) else pts
+    if sample.isEmpty():
+        return extent(pts).select(
+            F.lit(0).alias("tile_id"), "xmin", "ymin", "xmax", "ymax", F.lit(0).cast("bigint").alias("n_sample")
+        )
+    return build(sample, pts)
 
 
 def tiles_hilbert(spark: SparkSession, folder: str) -> DataFrame:
     """Tiles from 100 Hilbert-key quantile ranges of the sample."""
-    pts = landmark_points(spark, folder)
-    return tl.hilbert_tiles(_sample_or_all(spark, folder), N_TILES, extent(pts))
+    return _sampled_tiles(spark, folder, lambda sample, pts: tl.hilbert_tiles(sample, N_TILES, extent(pts)))
 
 
 def tiles_str(spark: SparkSession, folder: str) -> DataFrame:
     """Sort-tile-recursive tiles of the sample."""
-    return tl.str_tiles(_sample_or_all(spark, folder), N_TILES)
+    return _sampled_tiles(spark, folder, lambda sample, pts: tl.str_tiles(sample, N_TILES))
 
 
 def tiles_voronoi(spark: SparkSession, folder: str) -> DataFrame:
     """Boxes of the sample points nearest each of ~100 sample sites."""
-    return tl.voronoi_tiles(_sample_or_all(spark, folder), N_TILES)
+    return _sampled_tiles(spark, folder, lambda sample, pts: tl.voronoi_tiles(sample, N_TILES))
 
 
 def assign_tiles(spark: SparkSession, folder: str) -> DataFrame:

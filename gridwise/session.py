@@ -9,6 +9,7 @@ made for it there; a cluster session without the setting is an error.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -45,6 +46,14 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/gridwise/{name}/{uuid.uuid4().hex}"
 
 
+def source_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of the named job for one input path, the same on every call.
+
+    A streaming job keeps its progress there and resumes from it.
+    """
+    return f"{checkpoint_root(spark)}/gridwise/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds no more than ``max_rows`` rows.
 

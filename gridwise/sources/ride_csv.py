@@ -22,12 +22,12 @@ RIDE_CSV_HEADER = (
     "dropoff_longitude,dropoff_latitude,payment_type,fare_amount,extra,mta_tax,"
     "tip_amount,tolls_amount,improvement_surcharge,total_amount"
 )
-DATETIME_PREFIX = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}) \d{2}:\d{2}:\d{2}"
+DATETIME_PREFIX = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}) \d{2}:\d{2}:[0-5]\d"
 
 
 def _text(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_data_line(line: Column) -> Column:

@@ -56,20 +56,23 @@ def unique_rides(
 ) -> DataFrame:
     """One row per ride_id of ``cab_rides``, with ``columns`` beside it.
 
-    Rows sharing a ride_id are copies of one ride (re-sent rows differ only in
-    ``received_at``), so any copy carries the ride's values.  Filters given in
-    ``where`` are applied before the de-duplicating shuffle so they reach the
-    scan and shrink what is shuffled.
+    Rows sharing a ride_id are copies of one ride.  Of those that pass ``where``
+    the one received first counts, as it does in a stream.  The filter is applied
+    before the shuffle on ride_id, so it reaches the scan and shrinks what is
+    shuffled.
     """
     rides = read_table(spark, folder, "cab_rides")
     if where is not None:
         rides = rides.where(where)
-    return rides.select("ride_id", *columns).dropDuplicates(["ride_id"])
+    first = [F.min_by(c, "received_at").alias(c) for c in columns]
+    return rides.groupBy("ride_id").agg(*first) if first else rides.select("ride_id").distinct()
 
 
-def pickup_points(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+def pickup_points(spark: SparkSession, folder: str, *extra: str, where=None) -> DataFrame:
     """Distinct rides with a pickup position as points ``(ride_id, x, y)``."""
     has_pos = F.col("pickup_lon").isNotNull() & F.col("pickup_lat").isNotNull()
+    if where is not None:
+        has_pos = has_pos & where
     rides = unique_rides(spark, folder, "pickup_lon", "pickup_lat", *extra, where=has_pos)
     return rides.select(
         "ride_id",

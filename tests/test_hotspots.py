@@ -1,5 +1,7 @@
 """Hot-spot jobs against plain SQL over the same tables."""
 
+import datetime as dt
+
 from gridwise.plans import hotspot_jobs as hj
 from conftest import assert_same_rows
 
@@ -55,7 +57,6 @@ def test_hotspots_from_ride_csv(spark, sf_dir, duck):
 
 
 def _rides(spark, rows):
-    import datetime as dt
     data = [(i, dt.datetime(*t), lon, lat) for i, (t, lon, lat) in enumerate(rows)]
     return spark.createDataFrame(data, "ride_id long, ts timestamp_ntz, lon double, lat double")
 
@@ -85,7 +86,6 @@ def test_other_months_are_left_out_and_labels_use_own_axis(spark):
 
 def test_data_origin_grid_in_another_hemisphere(spark):
     from gridwise.operators import hotspot as hs
-    import datetime as dt
     # Made-up rides south of the equator and east of Greenwich.
     rows = [((2015, 1, 3, h), 151.20 + 0.001 * h, -33.87) for h in range(5)]
     rows += [((2015, 1, 3, 1), 151.23, -33.85), ((2015, 1, 4, 1), 151.25, -33.83)]
@@ -94,3 +94,32 @@ def test_data_origin_grid_in_another_hemisphere(spark):
     cells = hs.assign_cells(df, "lon", "lat", "ts", cube, clamp=False).withColumns(hs.cell_labels(cube))
     got = {(r.cx, r.cy, r.cell_lon, r.cell_lat) for r in cells.collect()}
     assert (0, 0, 15120, -3387) in got and (5, 4, 15125, -3383) in got
+
+
+def _write_rides(spark, folder, rows):
+    schema = "ride_id long, pickup_at timestamp_ntz, received_at timestamp_ntz, pickup_lon double, pickup_lat double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/cab_rides.parquet")
+
+
+def test_counts_do_not_depend_on_the_session_time_zone(spark, tmp_path):
+    """The first and last seconds of January stay in January in every zone."""
+    ends = [dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 31, 23, 59, 59), dt.datetime(2014, 12, 31, 23, 59, 59), dt.datetime(2015, 2, 1)]
+    _write_rides(spark, tmp_path, [(i, t, t, -73.9, 40.7) for i, t in enumerate(ends)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    found = {}
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found[zone] = sorted((r.time_step, r.n_pickups) for r in hj.cube_counts(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert set(map(tuple, found.values())) == {((0, 1), (30, 1))}
+
+
+def test_a_ride_with_two_positions_counts_once_where_it_was_first(spark, tmp_path):
+    day, late = dt.datetime(2015, 1, 5), dt.datetime(2015, 1, 6)
+    _write_rides(spark, tmp_path, [(1, day, late, -73.8, 40.6), (1, day, day, -73.905, 40.705), (2, day, day, -73.905, 40.705)])
+    rows = hj.cube_counts(spark, str(tmp_path)).collect()
+    assert [(r.cell_lat, r.cell_lon, r.n_pickups) for r in rows] == [(4070, -7391, 2)]
+    assert hj.cube_cell_assign(spark, str(tmp_path)).count() == 2
+    assert hj.hotspot_cell_labels(spark, str(tmp_path)).count() == 1

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridwise.functions.text_geometry import parse_geojson
 from gridwise.operators import hotspot as hs
 from gridwise.plans import ingest_jobs as ij
 from gridwise.sources import shapes as sh
@@ -132,3 +134,23 @@ def test_cells_on_edges_and_weights(spark):
     assert got[1] == (0, 5, 0, 2 * 3 * 2)
     assert got[2] == (54, 39, 30, 8)
     assert got[3] == (25, 20, 14, 27)
+
+
+def test_geojson_rejects_trailing_text_and_quoted_coordinates(spark):
+    lines = [
+        '{"type": "Point", "coordinates": [1, 2]}',
+        '{"type": "Point", "coordinates": [1, 2]} more',
+        '{"type": "Point", "coordinates": [1, 2]}, {"type": "Point", "coordinates": [3, 4]}',
+        '{"type": "Point", "coordinates": "[1, 2]"}',
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    rows = df.select("i", parse_geojson(F.col("line")).alias("g")).orderBy("i").collect()
+    assert [r.g.reason for r in rows] == [None] + ["invalid JSON geometry"] * 3
+
+
+def test_ride_lines_lose_one_carriage_return_and_need_real_seconds(spark):
+    line = "1,2015-01-02 10:00:{},x,1,1,-73.9,40.7"
+    lines = ["\r", "\r\r", line.format("59") + "\r", line.format("60")]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    rows = {r.line_id: r.reason for r in parse_ride_lines(df).collect()}
+    assert rows == {1: "fewer than 7 fields", 2: None, 3: "bad pickup time"}
