@@ -65,54 +65,94 @@ def polygon_area_sql(rings: str) -> str:
     )
 
 
-def point_on_ring_sql(px, py, r: str) -> str:
-    """The point lies on one of the ring's edges (exact in doubles)."""
-    px, py = _lit(px), _lit(py)
-    a, b = f"{r}[i]", f"{r}[i + 1]"
+def turn_sql(ax, ay, bx, by, px, py) -> str:
+    """Side of the line a-b on which p lies: 1 left, -1 right, 0 on the line.
+
+    Doubles decide unless the result is within their rounding error.  Then the
+    coordinates are compared as the decimals they were written as, so a point on a
+    slanted edge is on it.  That holds for coordinates below 1000 with at most 14
+    decimals; larger ones keep the answer of the doubles.
+    """
+    left = f"({bx} - {ax}) * ({py} - {ay})"
+    right = f"({by} - {ay}) * ({px} - {ax})"
+    spans = f"(abs({bx} - {ax}) + abs({by} - {ay}) + abs({px} - {ax}) + abs({py} - {ay}))"
+
+    def exact(to: str, start: str) -> str:
+        return f"(try_cast({to} AS decimal(17,14)) - try_cast({start} AS decimal(17,14)))"
+
+    product = f"{exact(bx, ax)} * {exact(py, ay)}"
+    other = f"{exact(by, ay)} * {exact(px, ax)}"
+    return (
+        f"(CASE WHEN abs({left} - {right}) > 1e-13D * {spans} THEN sign({left} - {right}) "
+        f"WHEN {product} = {other} THEN 0D WHEN {product} > {other} THEN 1D "
+        f"WHEN {product} < {other} THEN -1D ELSE sign({left} - {right}) END)"
+    )
+
+
+def on_edge_sql(px, py, ax, ay, bx, by) -> str:
+    """The point lies on the closed segment a-b."""
     return (
-        f"exists({_edges(r)}, i -> "
-        f"({b}.x - {a}.x) * ({py} - {a}.y) = ({b}.y - {a}.y) * ({px} - {a}.x) "
-        f"AND {px} BETWEEN least({a}.x, {b}.x) AND greatest({a}.x, {b}.x) "
-        f"AND {py} BETWEEN least({a}.y, {b}.y) AND greatest({a}.y, {b}.y))"
+        f"({px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
+        f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}) "
+        f"AND {turn_sql(ax, ay, bx, by, px, py)} = 0D)"
     )
 
 
+def ray_crosses_sql(px, py, ax, ay, bx, by) -> str:
+    """A rightward ray from the point crosses the edge a-b.
+
+    Edges are half-open in y, so a ray through a vertex counts once.
+    """
+    return (
+        f"(({ay} > {py}) <> ({by} > {py}) "
+        f"AND {turn_sql(ax, ay, bx, by, px, py)} = CASE WHEN {by} > {ay} THEN 1D ELSE -1D END)"
+    )
+
+
+def point_on_ring_sql(px, py, r: str) -> str:
+    """The point lies on one of the ring's edges."""
+    a, b = f"{r}[i]", f"{r}[i + 1]"
+    on_edge = on_edge_sql(_lit(px), _lit(py), f"{a}.x", f"{a}.y", f"{b}.x", f"{b}.y")
+    return f"exists({_edges(r)}, i -> {on_edge})"
+
+
 def point_in_ring_sql(px, py, r: str) -> str:
-    """Even-odd ray test: a rightward ray from the point crosses an odd number of edges.
+    """Even-odd test: a rightward ray from the point crosses an odd number of edges.
 
-    Edges are half-open in y, so a ray through a vertex counts once.  The
-    answer for points exactly on the ring is arbitrary; combine with
+    The answer for points exactly on the ring is arbitrary; combine with
     :func:`point_on_ring_sql` for a definite boundary rule.
     """
-    px, py = _lit(px), _lit(py)
     a, b = f"{r}[i]", f"{r}[i + 1]"
-    cross = (
-        f"CASE WHEN ({a}.y > {py}) <> ({b}.y > {py}) THEN "
-        f"CASE WHEN {px} < {a}.x + ({py} - {a}.y) * ({b}.x - {a}.x) / ({b}.y - {a}.y) "
-        f"THEN 1 ELSE 0 END ELSE 0 END"
-    )
-    return f"(aggregate({_edges(r)}, 0, (acc, i) -> acc + {cross}) % 2 = 1)"
+    crosses = ray_crosses_sql(_lit(px), _lit(py), f"{a}.x", f"{a}.y", f"{b}.x", f"{b}.y")
+    return f"(size(filter({_edges(r)}, i -> {crosses})) % 2 = 1)"
 
 
 def point_on_boundary_sql(px, py, rings: str) -> str:
     return f"exists({rings}, r -> {point_on_ring_sql(px, py, 'r')})"
 
 
-def point_in_polygon_sql(px, py, rings: str) -> str:
-    """Strict interior: inside the shell, off every ring, outside every hole."""
+def _off_boundary_inside_sql(px, py, rings: str) -> str:
+    """Inside the shell and outside every hole, for a point on no ring."""
     holes = f"slice({rings}, 2, greatest(size({rings}) - 1, 0))"
     return (
         f"({point_in_ring_sql(px, py, f'{rings}[0]')} "
-        f"AND NOT {point_on_boundary_sql(px, py, rings)} "
         f"AND NOT exists({holes}, h -> {point_in_ring_sql(px, py, 'h')}))"
     )
 
 
+def point_in_polygon_sql(px, py, rings: str) -> str:
+    """Strict interior: inside the shell, off every ring, outside every hole."""
+    return (
+        f"({_off_boundary_inside_sql(px, py, rings)} "
+        f"AND NOT {point_on_boundary_sql(px, py, rings)})"
+    )
+
+
 def point_covered_by_polygon_sql(px, py, rings: str) -> str:
     """Closed region: the interior or the boundary."""
     return (
         f"({point_on_boundary_sql(px, py, rings)} "
-        f"OR {point_in_polygon_sql(px, py, rings)})"
+        f"OR {_off_boundary_inside_sql(px, py, rings)})"
     )
 
 
@@ -150,49 +190,24 @@ def ring_box_sql(r: str) -> dict[str, str]:
     }
 
 
-def segments_meet_sql(a: str, b: str, c: str, d: str) -> str:
-    """Closed segments a-b and c-d share at least one point (touching counts)."""
-
-    def orient(p, q, r):
-        return f"sign(({q}.x - {p}.x) * ({r}.y - {p}.y) - ({q}.y - {p}.y) * ({r}.x - {p}.x))"
-
-    boxes = (
-        f"greatest({a}.x, {b}.x) >= least({c}.x, {d}.x) AND greatest({c}.x, {d}.x) >= least({a}.x, {b}.x) "
-        f"AND greatest({a}.y, {b}.y) >= least({c}.y, {d}.y) AND greatest({c}.y, {d}.y) >= least({a}.y, {b}.y)"
-    )
-    return (
-        f"({orient(a, b, c)} * {orient(a, b, d)} <= 0 AND "
-        f"{orient(c, d, a)} * {orient(c, d, b)} <= 0 AND {boxes})"
-    )
-
-
-def point_struct_sql(x, y) -> str:
-    return f"named_struct('x', {_lit(x)}, 'y', {_lit(y)})"
-
-
 def polygon_meets_box_sql(rings: str, xmin, ymin, xmax, ymax) -> str:
     """The closed polygon region shares a point with the closed box.
 
-    True when a polygon vertex lies in the box, a box corner is covered by the
-    polygon, or a polygon edge meets a box edge.  Callers should first keep
-    only polygons whose bounding box meets the box.
+    Either an edge meets the box: their boxes overlap and the box's corners are not
+    all on one side of the edge.  Or no edge does, and the whole box lies inside or
+    outside, so one corner decides.
     """
     x0, y0, x1, y1 = map(_lit, (xmin, ymin, xmax, ymax))
-    corners = [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
-    vertex_in = (
-        f"exists({rings}, r -> exists(r, p -> p.x BETWEEN {x0} AND {x1} "
-        f"AND p.y BETWEEN {y0} AND {y1}))"
+    a, b = "r[i]", "r[i + 1]"
+    sides = " + ".join(
+        turn_sql(f"{a}.x", f"{a}.y", f"{b}.x", f"{b}.y", x, y) for x in (x0, x1) for y in (y0, y1)
     )
-    corner_in = " OR ".join(point_covered_by_polygon_sql(cx, cy, rings) for cx, cy in corners)
-    box_edges = [
-        (corners[k], corners[(k + 1) % 4]) for k in range(4)
-    ]
-    edge_hits = " OR ".join(
-        segments_meet_sql("r[i]", "r[i + 1]", point_struct_sql(*p), point_struct_sql(*q))
-        for p, q in box_edges
+    edge_meets = (
+        f"exists({rings}, r -> exists({_edges('r')}, i -> "
+        f"greatest({a}.x, {b}.x) >= {x0} AND least({a}.x, {b}.x) <= {x1} "
+        f"AND greatest({a}.y, {b}.y) >= {y0} AND least({a}.y, {b}.y) <= {y1} AND abs({sides}) < 4D))"
     )
-    edge_meet = f"exists({rings}, r -> exists({_edges('r')}, i -> {edge_hits}))"
-    return f"({vertex_in} OR {corner_in} OR {edge_meet})"
+    return f"({edge_meets} OR {_off_boundary_inside_sql(x0, y0, rings)})"
 
 
 # --- polygon in polygon ----------------------------------------------------
@@ -201,50 +216,40 @@ def polygon_meets_box_sql(rings: str, xmin, ymin, xmax, ymax) -> str:
 # above (r, i, h, p), so the helpers can be nested inside them.
 
 
-def _split_params_sql(a: str, b: str, wrings: str) -> str:
-    """Parameters t in (0, 1) where segment a-b meets any edge of ``wrings``."""
-    dx, dy = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)"
-    c, d = "wr[wj]", "wr[wj + 1]"
-    ex, ey = f"({d}.x - {c}.x)", f"({d}.y - {c}.y)"
-    den = f"({dx} * {ey} - {dy} * {ex})"
-    t = f"((({c}.x - {a}.x) * {ey} - ({c}.y - {a}.y) * {ex}) / {den})"
-    u = f"((({c}.x - {a}.x) * {dy} - ({c}.y - {a}.y) * {dx}) / {den})"
-    len2 = f"({dx} * {dx} + {dy} * {dy})"
+def rings_cross_sql(obj: str, window: str) -> str:
+    """An edge of ``obj`` passes from one side of an edge of ``window`` to the other."""
+    a, b, c, d = "orr[oi]", "orr[oi + 1]", "wr[wj]", "wr[wj + 1]"
 
-    def proj(q: str) -> str:
-        return f"((({q}.x - {a}.x) * {dx} + ({q}.y - {a}.y) * {dy}) / {len2})"
-
-    on_line = f"(({c}.x - {a}.x) * {dy} - ({c}.y - {a}.y) * {dx} = 0D)"
-    empty = "CAST(array() AS array<double>)"
-    per_edge = (
-        f"CASE WHEN {len2} = 0D THEN {empty} "
-        f"WHEN {den} <> 0D THEN CASE WHEN {t} > 0D AND {t} < 1D AND {u} >= 0D AND {u} <= 1D "
-        f"THEN array({t}) ELSE {empty} END "
-        f"WHEN {on_line} THEN filter(array({proj(c)}, {proj(d)}), tv -> tv > 0D AND tv < 1D) "
-        f"ELSE {empty} END"
+    def apart(p: str, q: str, s: str, t: str) -> str:
+        turns = [turn_sql(f"{p}.x", f"{p}.y", f"{q}.x", f"{q}.y", f"{v}.x", f"{v}.y") for v in (s, t)]
+        return f"{turns[0]} * {turns[1]} < 0D"
+
+    boxes = " AND ".join(
+        f"greatest({p}.{v}, {q}.{v}) >= least({s}.{v}, {t}.{v})"
+        for p, q, s, t in ((a, b, c, d), (c, d, a, b)) for v in "xy"
     )
     return (
-        f"flatten(transform({wrings}, wr -> flatten(transform(sequence(0, size(wr) - 2), "
-        f"wj -> {per_edge}))))"
+        f"exists({obj}, orr -> exists(sequence(0, size(orr) - 2), oi -> "
+        f"exists({window}, wr -> exists(sequence(0, size(wr) - 2), wj -> "
+        f"{boxes} AND {apart(a, b, c, d)} AND {apart(c, d, a, b)}))))"
     )
 
 
 def piece_midpoints_sql(obj: str, window: str) -> str:
-    """Midpoints of every edge piece of polygon ``obj`` cut at its crossings with ``window``.
+    """Midpoints of every edge piece of ``obj`` cut at the vertices of ``window`` on it.
 
-    The cut parameters of an edge are computed once and bound to a lambda
-    variable, so the expression stays linear in size.
+    When no edges cross, a piece lies along the window's boundary or meets it at
+    its ends only, so its midpoint tells on which side the whole piece lies.
+    Midpoints are rounded to the 13 decimals that the exact tests can tell apart.
     """
     a, b = "orr[oi]", "orr[oi + 1]"
-    ts = f"array_sort(array_distinct(concat(array(0D, 1D), {_split_params_sql(a, b, window)})))"
-    cut_edges = (
-        f"flatten(transform({obj}, orr -> transform(sequence(0, size(orr) - 2), "
-        f"oi -> named_struct('a', {a}, 'b', {b}, 'ts', {ts}))))"
-    )
+    on_edge = on_edge_sql("wv.x", "wv.y", f"{a}.x", f"{a}.y", f"{b}.x", f"{b}.y")
+    # The points lie on one line, so sorting them by x, then y puts them in order.
+    stops = f"array_sort(array_distinct(concat(array({a}, {b}), filter(flatten({window}), wv -> {on_edge}))))"
+    edges = f"flatten(transform({obj}, orr -> transform(sequence(0, size(orr) - 2), oi -> {stops})))"
     return (
-        f"flatten(transform({cut_edges}, ce -> transform(sequence(0, size(ce.ts) - 2), tk -> "
-        "named_struct('x', ce.a.x + (ce.ts[tk] + ce.ts[tk + 1]) / 2D * (ce.b.x - ce.a.x), "
-        "'y', ce.a.y + (ce.ts[tk] + ce.ts[tk + 1]) / 2D * (ce.b.y - ce.a.y)))))"
+        f"flatten(transform({edges}, st -> transform(slice(st, 2, size(st)), (sp, sk) -> "
+        "named_struct('x', round((st[sk].x + sp.x) / 2D, 13), 'y', round((st[sk].y + sp.y) / 2D, 13)))))"
     )
 
 
@@ -292,16 +297,16 @@ def hole_points_sql(window: str) -> str:
 def covers_from_parts_sql(window: str, obj: str, mids: str, hole_pts: str) -> str:
     """Polygon ``window`` covers polygon ``obj`` given precomputed parts.
 
-    ``mids`` are the midpoints of ``obj``'s edge pieces cut at the window's
-    rings (:func:`piece_midpoints_sql`) and ``hole_pts`` a point inside each
+    ``mids`` are the midpoints of ``obj``'s edge pieces
+    (:func:`piece_midpoints_sql`) and ``hole_pts`` a point inside each
     window hole (:func:`hole_points_sql`):
 
     1. every vertex of ``obj`` and every piece midpoint is covered by the
-       window, so no part of ``obj``'s boundary leaves the window or enters
-       a window hole;
+       window and no edges cross, so no part of ``obj``'s boundary leaves the
+       window or enters a window hole;
     2. no window hole lies inside ``obj``.
     """
     vertices = f"forall(flatten({obj}), ov -> {point_covered_by_polygon_sql('ov.x', 'ov.y', window)})"
     pieces = f"forall({mids}, om -> {point_covered_by_polygon_sql('om.x', 'om.y', window)})"
     holes = f"NOT exists({hole_pts}, hp -> {point_in_polygon_sql('hp.x', 'hp.y', obj)})"
-    return f"({vertices} AND {pieces} AND {holes})"
+    return f"({vertices} AND {pieces} AND NOT {rings_cross_sql(obj, window)} AND {holes})"

@@ -35,6 +35,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwise.functions.geometry import on_edge_sql, ray_crosses_sql
 from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir
 
 LEVEL_FACTOR = 8
@@ -307,15 +308,8 @@ def _band_parity_inside_sql(px: str, py: str, edges: str, n_rings: str) -> str:
     Inside the shell (odd crossings of ring 0), in no hole (even crossings of
     every other ring) and on no edge.
     """
-    cross = (
-        f"((e.ay > {py}) <> (e.by > {py}) AND "
-        f"{px} < e.ax + ({py} - e.ay) * (e.bx - e.ax) / (e.by - e.ay))"
-    )
-    on_edge = (
-        f"((e.bx - e.ax) * ({py} - e.ay) = (e.by - e.ay) * ({px} - e.ax) "
-        f"AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
-        f"AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))"
-    )
+    cross = ray_crosses_sql(px, py, "e.ax", "e.ay", "e.bx", "e.by")
+    on_edge = on_edge_sql(px, py, "e.ax", "e.ay", "e.bx", "e.by")
     counts = f"transform(sequence(0, {n_rings} - 1), rk -> size(filter({edges}, e -> e.k = rk AND {cross})))"
     return (
         f"(NOT exists({edges}, e -> {on_edge}) AND "
@@ -369,12 +363,13 @@ def polygon_point_join(polys: DataFrame, points: DataFrame, cell_size: float | N
     w = w.withColumns({"_edges": F.expr(_ring_edges_sql("rings")), "_nrings": F.size("rings")})
     cells = _explode_box(w, "w_", base, [0])
     cs = F.expr(_cell_size_sql(base, "_level"))
+    # A little wider than the cell, so rounding never parts an edge from its cell.
     cells = cells.withColumns(
         {
-            "_x0": F.col("_cx") * cs,
-            "_y0": F.col("_cy") * cs,
-            "_x1": (F.col("_cx") + 1) * cs,
-            "_y1": (F.col("_cy") + 1) * cs,
+            "_x0": (F.col("_cx") - 1e-6) * cs,
+            "_y0": (F.col("_cy") - 1e-6) * cs,
+            "_x1": (F.col("_cx") + 1 + 1e-6) * cs,
+            "_y1": (F.col("_cy") + 1 + 1e-6) * cs,
         }
     )
     band = (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridwise.functions import geometry as geo
+from gridwise.operators.join import polygon_point_join
 from gridwise.plans import join_jobs as jj
 from gridwise.plans import set_jobs as sj
 from gridwise.plans import zone_jobs as zj
@@ -132,6 +133,57 @@ def test_polygon_meets_window_cases(spark):
     assert 1 in {r[0] for r in touching.select("zone_id").collect()}
 
 
+def on_slope(k, off=0):
+    """A point of the line through (-73.95, 40.7) with slope 3/4, moved up by millionths."""
+    return (round(-73.95 + 0.0004 * k, 6), round(40.7 + 0.0003 * k + off * 1e-6, 6))
+
+
+def slanted(first, last, off=0, corner=(-73.95, 40.74)):
+    """A triangle with one side on the slope, ``off`` millionths above it."""
+    return [on_slope(first, off), on_slope(last, off), corner, on_slope(first, off)]
+
+
+def _slanted_df(spark, rows):
+    return _rings_df(spark, [(z, [[{"x": x, "y": y} for x, y in ring]]) for z, ring in rows])
+
+
+def test_shapes_that_share_a_slanted_edge_are_covered(spark):
+    windows = _slanted_df(spark, [(0, slanted(0, 100))]).withColumnsRenamed({"zone_id": "w", "rings": "window_rings"})
+    inner = (-73.945, 40.72)
+    touching = [(k, slanted(k, k + 7, 0, inner)) for k in range(1, 90)]
+    leaving = [(1000 + k, slanted(k, k + 7, -1, inner)) for k in range(1, 90)]
+    objects = _slanted_df(spark, touching + leaving).withColumnsRenamed({"zone_id": "o", "rings": "object_rings"})
+    got = {r.o for r in zj.polygon_contains_pairs(windows, objects).select("o").collect()}
+    assert got == {k for k, _ in touching}
+
+
+def test_edge_across_a_notch_between_two_shared_stretches_leaves_the_window(spark):
+    notch = [on_slope(0), on_slope(40), on_slope(45, 900), on_slope(50), on_slope(100), (-73.95, 40.74), on_slope(0)]
+    windows = _slanted_df(spark, [(0, notch)]).withColumnsRenamed({"zone_id": "w", "rings": "window_rings"})
+    objects = _slanted_df(spark, [(1, slanted(10, 30)), (2, slanted(30, 60)), (3, slanted(40, 50)), (4, slanted(50, 90))])
+    objects = objects.withColumnsRenamed({"zone_id": "o", "rings": "object_rings"})
+    got = {r.o for r in zj.polygon_contains_pairs(windows, objects).select("o").collect()}
+    # The last triangle starts where the notch ends and passes above its tip.
+    assert got == {1, 4}
+
+
+def test_points_on_a_slanted_edge_are_outside(spark):
+    zone = _slanted_df(spark, [(0, slanted(0, 100))])
+    rows = [(1000 * (off + 1) + k, *on_slope(k, off)) for k in range(1, 100) for off in (-1, 0, 1)]
+    points = spark.createDataFrame(rows, "id long, x double, y double")
+    got = {r.id for r in polygon_point_join(zone, points).select("id").collect()}
+    assert got == {2000 + k for k in range(1, 100)}
+
+
+def test_window_that_touches_a_slanted_edge_meets_the_polygon(spark):
+    zone = _slanted_df(spark, [(0, slanted(0, 100))])
+    for k in range(5, 95, 10):
+        x, y = on_slope(k)
+        meets = [zone.where(F.expr(geo.polygon_meets_box_sql("rings", x, y - 0.001, x + 0.001, top))).count()
+                 for top in (y, round(y - 1e-6, 6))]
+        assert meets == [1, 0]
+
+
 @pytest.mark.parametrize("job,sql", [
     (sj.polygon_bounds, zj.POLYGON_BOUNDS_SQL),
     (sj.extent_polygons, zj.EXTENT_POLYGONS_SQL),
