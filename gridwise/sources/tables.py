@@ -68,6 +68,18 @@ def unique_rides(
     return rides.groupBy("ride_id").agg(*first) if first else rides.select("ride_id").distinct()
 
 
+def first_received_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """``(ride_id, pickup_at, pickup_lon, pickup_lat)`` of each ride's first received row.
+
+    Rows received together are ordered by pickup time, then position, nulls last.
+    Filter the result, not the table: a later row never stands in for the first.
+    """
+    order = ["received_at", "pickup_at", F.col("pickup_lon").isNull().alias("no_lon"), "pickup_lon",
+             F.col("pickup_lat").isNull().alias("no_lat"), "pickup_lat"]
+    first = read_table(spark, folder, "cab_rides").groupBy("ride_id").agg(F.min(F.struct(*order)).alias("first"))
+    return first.select("ride_id", "first.pickup_at", "first.pickup_lon", "first.pickup_lat")
+
+
 def pickup_points(spark: SparkSession, folder: str, *extra: str, where=None) -> DataFrame:
     """Distinct rides with a pickup position as points ``(ride_id, x, y)``."""
     has_pos = F.col("pickup_lon").isNotNull() & F.col("pickup_lat").isNotNull()

@@ -11,9 +11,9 @@ from gridwise.functions.text_geometry import parse_wkt_polygons
 from gridwise.sources.tables import read_table
 
 
-def parsed_zones(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_zones(spark: SparkSession, folder: str, table: str = "zone_shapes") -> DataFrame:
     """Every zone row with ``rings`` (null when invalid) and a quarantine ``reason``."""
-    z = spread(read_table(spark, folder, "zone_shapes").select("zone_id", "wkt"))
+    z = spread(read_table(spark, folder, table).select("zone_id", "wkt"))
     return parse_wkt_polygons(z, "wkt").select("zone_id", "rings", "reason")
 
 
@@ -23,10 +23,10 @@ def with_polygon_box(df: DataFrame, rings: str = "rings") -> DataFrame:
     return df.withColumns({k: F.expr(v) for k, v in box.items()})
 
 
-def valid_zones(spark: SparkSession, folder: str, area: bool = False) -> DataFrame:
+def valid_zones(spark: SparkSession, folder: str, area: bool = False, table: str = "zone_shapes") -> DataFrame:
     """Valid zones ``(zone_id, rings, xmin, ymin, xmax, ymax[, area])``."""
     zones = with_polygon_box(
-        parsed_zones(spark, folder).where(F.col("reason").isNull()).drop("reason")
+        parsed_zones(spark, folder, table).where(F.col("reason").isNull()).drop("reason")
     )
     if area:
         zones = zones.withColumn("area", F.expr(geo.polygon_area_sql("rings")))
@@ -40,7 +40,7 @@ def zone_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def zones_table(spark: SparkSession, folder: str, area: bool = False) -> DataFrame:
+def zones_table(spark: SparkSession, folder: str, area: bool = False, table: str = "zone_shapes") -> DataFrame:
     """Valid zones parsed once and written as a table, then read back.
 
     Jobs that scan the zones several times (join planning, candidate
@@ -48,5 +48,5 @@ def zones_table(spark: SparkSession, folder: str, area: bool = False) -> DataFra
     and the lineage is cut there.
     """
     out = new_job_dir(spark, "valid_zones")
-    valid_zones(spark, folder, area=area).write.parquet(out)
+    valid_zones(spark, folder, area=area, table=table).write.parquet(out)
     return spread(spark.read.parquet(out))
