@@ -2,10 +2,11 @@
 
 Every permutation of the shingles gives two signature values, its minimum and
 its maximum, so half as many hashes are evaluated.  Three values make a band, and
-texts that agree in a band are candidates.  In a band's group every text is
-compared with one leader only, the text that meets most others over all bands,
-so a group of m texts costs m comparisons.  Texts with equal sets count as one
-from the start.
+texts that agree in a band are candidates.  In a band's group every text is first
+compared with one leader, the text that meets most others over all bands, which
+joins most copies at the cost of one comparison each.  Texts of a group that are
+still in different components are then compared with each other, so no link
+between candidates is missed.  Texts with equal sets count as one from the start.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ IN_BAND = 3
 BANDS = 2 * PERMUTATIONS // IN_BAND
 FACTORS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
 AT_ONCE = 4096
+# Shingles of a block of texts that are compared in one go, and how many a text
+# counts for on top of its own.
+BLOCK = 1 << 18
+PER_TEXT = 64
 
 
 def min_max_signature(shingles: np.ndarray) -> np.ndarray:
@@ -82,23 +87,90 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Every text of a band's group with the group's leader, as (a, b), a < b.
+def led_groups(texts: DataFrame) -> DataFrame:
+    """Every text of a band's group beside the group's ``leader``, itself left out.
 
-    ``texts`` holds ``id`` and the band keys ``bands``.
+    ``texts`` holds ``id``, ``n_shingles`` and the band keys ``bands``.
     """
-    members = texts.select("id", F.explode("bands").alias("band"))
+    members = texts.select("id", "n_shingles", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     met = members.join(groups, "band").checkpoint()
     meets = met.groupBy("id").agg(F.sum("size").alias("meets"))
     ranked = met.join(meets, "id").select("band", "id", F.struct("meets", F.negative("id").alias("id")).alias("standing"))
     leaders = ranked.groupBy("band").agg((-F.max("standing")["id"]).alias("leader"))
+    return met.drop("size").join(leaders, "band").where("id != leader")
+
+
+def open_cells(led: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts that share a band but no component, dealt so that each two meet in a cell.
+
+    Returns ``band``, ``cell``, ``id`` and ``component``.  A large group is cut into
+    blocks, and a cell holds two of them.  Texts of the group's largest component
+    need not meet each other, so their blocks only meet those of other texts.
+    """
+    members = (
+        led.join(labels.withColumnRenamed("node", "id"), "id", "left")
+        .select("band", "id", F.coalesce("component", "id").alias("component"), (F.col("n_shingles") + PER_TEXT).alias("weight"))
+    )
+    parts = members.groupBy("band", "component").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("texts"), F.bit_xor(F.xxhash64("id")).alias("mark")
+    )
+    groups = (
+        parts.groupBy("band").agg(
+            F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("all"),
+            F.count("*").alias("parts"), F.sum("texts").alias("texts"), F.bit_xor("mark").alias("mark"),
+        )
+        # Bands that bring the same texts together need one comparison.
+        .where("parts > 1").groupBy("texts", "mark", "all", "main").agg(F.min("band").alias("band"))
+    )
+    whole = F.col("all") <= BLOCK
+    groups = groups.select(
+        "band", F.col("main.component").alias("main"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("main.weight") / BLOCK)).alias("heads"),
+        F.when(whole, 1).otherwise(F.ceil((F.col("all") - F.col("main.weight")) / BLOCK)).alias("others"),
+    )
+    is_head = (F.col("component") == F.col("main")) & (F.col("heads") > 0)
+    salt = F.xxhash64("id", F.lit(1))
+    block = F.when(is_head, F.pmod(salt, F.greatest("heads", F.lit(1)))).otherwise(F.col("heads") + F.pmod(salt, "others"))
+    blocks = F.col("heads") + F.col("others")
+    partner = F.explode(F.sequence(F.when(is_head, F.col("heads")).otherwise(F.lit(0)), blocks - 1))
     return (
-        met.join(leaders, "band").where("id != leader")
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        members.join(groups, "band").select("band", "id", "component", blocks.alias("blocks"), block.alias("block"), partner.alias("partner"))
+        .where("block != partner or blocks = 1")
+        .select("band", (F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")).alias("cell"), "id", "component")
     )
 
 
+def linked_components(component: np.ndarray, sets: list[np.ndarray], percent: int) -> set[tuple[int, int]]:
+    """Pairs of components with a link between a text of one and a text of the other."""
+    _, part, texts = np.unique(component, return_inverse=True, return_counts=True)
+    # The largest component first: only the texts after it look back at others.
+    order = np.lexsort((part, -texts[part]))
+    component, sets = component[order], [sets[i] for i in order]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    own, found, before = np.zeros(len(distinct), bool), set(), 0
+    for i in range(1, len(sets)):
+        if component[i] != component[i - 1]:
+            before = i
+        if not before:
+            continue
+        mine = codes[starts[i] : starts[i] + sizes[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[codes[: starts[before]]], starts[:before], dtype=np.int64)
+        own[mine] = False
+        linked = 100 * shared >= percent * (sizes[:before] + sizes[i] - shared)
+        found.update((int(c), int(component[i])) for c in np.unique(component[:before][linked]))
+    return found
+
+
+def _linked(cell: pa.Table, percent: int) -> pa.Table:
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell["shingles"]]
+    found = sorted(linked_components(cell["component"].to_numpy(), sets, percent))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -120,7 +192,8 @@ def near_duplicates(
         signed.where("n_shingles > 0 and id is not null").groupBy(*same_set)
         .agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
     )
-    pairs = candidate_pairs(sets).checkpoint()
+    led = led_groups(sets).checkpoint()
+    pairs = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     shingles = given.join(wanted, "id", "left_semi").mapInArrow(lambda b: _sets(b, words), "id long, shingles binary").checkpoint()
     links = (
@@ -128,6 +201,12 @@ def near_duplicates(
         .mapInArrow(lambda b: _confirmed(b, percent), "a long, b long")
     )
     labels = component_labels(links)
+    bridges = (
+        open_cells(led, labels).join(shingles, "id").groupBy("band", "cell")
+        .applyInArrow(lambda cell: _linked(cell, percent), "a long, b long").distinct().checkpoint()
+    )
+    if not bridges.isEmpty():
+        labels = component_labels(bridges.union(labels))
     # Only sets with copies or links change the group of a text.
     grouped = (
         sets.join(labels.withColumnRenamed("node", "id"), "id", "left")

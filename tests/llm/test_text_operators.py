@@ -159,6 +159,23 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3000])
+def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block):
+    """Made-up letters: two of each kind are alike, letters of two kinds not quite."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    draw = random.Random(3)
+    new = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    template, texts = new(170), {}
+    for _ in range(60):
+        kind = new(12)
+        for _ in range(2):
+            texts[len(texts)] = " ".join(template + kind + new(20))
+    want = components(texts)
+    assert len(set(want.values())) == 60
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.id: r.component_id for r in near_duplicates.near_duplicates(df).collect()} == want
+
+
 def test_shingles():
     assert len(shingle_set("a b c d e f")) == 2 and len(shingle_set("A b")) == 1
     assert shingle_set("A b").tolist() == shingle_set(" a\tB\n").tolist() and len(shingle_set(" \n")) == 0
