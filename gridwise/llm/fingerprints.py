@@ -154,15 +154,18 @@ def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for b, follows, key, text in zip(*(batch[c] for c in ("block", "follower", "key", "value")), strict=True):
             b, text = b.as_py(), text.as_py() or ""
-            if texts and (b != block or follows.as_py() or held > TEXT_AT_ONCE):
-                if b == block:
-                    yield _describe(keys, texts, text)
+            if texts and b != block:
+                raise RuntimeError(f"no text follows block {block}")
+            if texts and (follows.as_py() or held > TEXT_AT_ONCE):
+                yield _describe(keys, texts, text)
                 keys, texts, held = [], [], 0
             block = b
             if not follows.as_py():
                 keys.append(key.as_py())
                 texts.append(text)
                 held += len(text)
+    if texts:
+        raise RuntimeError(f"no text follows block {block}")
 
 
 def fingerprint_edits(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -23,8 +23,17 @@ def with_followers(df: DataFrame, key: str, value: str, block_bytes: int = 16 <<
     size, = df.agg(F.coalesce(F.sum(F.octet_length(value) + 16), F.lit(0))).first()
     blocks = int(min(100_000, size // block_bytes + 1))
     cuts = [i / blocks for i in range(blocks)]
-    first, inner = ordered.agg(F.min("order"), F.percentile_approx("order", cuts, 10 * blocks + 1000)).first()
-    starts = np.unique(np.array([first if first is not None else 0, *(inner or [])], dtype=np.int64))
+    inner, = ordered.agg(F.percentile_approx("order", cuts, 10 * blocks + 1000)).first()
+    # Percentiles are rounded to doubles, so a large one need not be a key: each
+    # block starts at the smallest key from its percentile on.
+    near = np.unique(np.array(inner or [], dtype=np.int64))
+
+    @F.pandas_udf("int")
+    def stretch(order: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(near, order.to_numpy(np.int64), "right"))
+
+    lowest = ordered.groupBy(stretch("order").alias("stretch")).agg(F.min("order").alias("start")).collect()
+    starts = np.unique(np.array([r.start for r in lowest], dtype=np.int64))
 
     @F.pandas_udf("array<struct<block:int,follower:int>>")
     def places(order: pd.Series) -> pd.Series:

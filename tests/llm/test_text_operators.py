@@ -7,10 +7,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridwise.llm import fingerprints, language, mixing, near_duplicates, packing, sharding, token_counts, toxicity
+from gridwise.llm import fingerprints, language, mixing, near_duplicates, packing, sharding, successors, token_counts, toxicity
 from gridwise.llm.shingles import shingle_set
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -196,6 +198,31 @@ def test_fingerprints_of_edited_texts(spark, odd):
     assert fingerprints.fingerprint_edits(odd.limit(0)).count() == 0
 
 
+def test_fingerprints_with_keys_that_no_double_holds(spark, odd):
+    want = {r.key: r[1:] for r in fingerprints.fingerprint_edits(odd).collect()}
+    for first in (2**60 + 1, 2**60 - 1, -(2**62) + 1):
+        large = odd.withColumn("doc_id", F.col("doc_id") * 3 + F.lit(first))
+        assert {(r.key - first) / 3: r[1:] for r in fingerprints.fingerprint_edits(large).collect()} == want
+
+
+def test_blocks_of_large_keys_end_with_their_followers(spark):
+    keys = [2**60 + 1 + 7 * i for i in range(300)]
+    df = spark.createDataFrame([(k, "x" * 50) for k in keys], "id long, text string")
+    blocks = defaultdict(list)
+    for r in successors.with_followers(df, "id", "text", block_bytes=1000).collect():
+        blocks[r.block].append((r.follower, r.key))
+    assert len(blocks) > 5
+    after = {a: b for rows in blocks.values() for (f, a), (_, b) in zip(rows, rows[1:]) if not f}
+    assert after == dict(zip(keys, keys[1:] + keys[:1]))
+
+
+def test_a_block_without_follower_is_an_error():
+    batch = pa.RecordBatch.from_pydict({"block": [0, 1], "follower": [0, 0], "key": [1, 2], "value": ["a", "b"]})
+    for rows in (batch, batch.slice(1)):
+        with pytest.raises(RuntimeError):
+            list(fingerprints._stream(iter([rows])))
+
+
 def test_peeling_finds_all_differences():
     draw = random.Random(6)
     texts = [" ".join(f"S{draw.randrange(400)}." for _ in range(n)) for n in (0, 1, 5, 60, 300)]
