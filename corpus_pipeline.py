@@ -39,14 +39,23 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows that repeat an id are cut to one.
+    Rows that repeat an id or have none are told apart by a number of their own,
+    stored with them, and only dropped for their texts.
     """
     checkpoint_root(spark)
-    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    if not ids.where("count > 1").isEmpty():
-        docs = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull()))
-    copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id"))
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    path = new_job_dir(spark, "corpus/numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("record")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select("id", "record.text"), "id").select("id", "component_id")
+    standing = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
+    kept = (
+        groups.join(rows.select("id", "record.doc_id"), "id")
+        .groupBy("component_id").agg(F.min_by("id", standing).alias("id")).select("id")
+    )
+    return rows.join(kept, "id", "left_semi").select("record.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

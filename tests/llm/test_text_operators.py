@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridwise.llm import fingerprints, language, mixing, near_duplicates, packing, sharding, successors, token_counts, toxicity
 from gridwise.llm.shingles import shingle_set
 
@@ -178,6 +179,16 @@ def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block):
     assert {r.id: r.component_id for r in near_duplicates.near_duplicates(df).collect()} == want
 
 
+def test_only_copies_are_dropped_when_ids_repeat_or_lack(spark):
+    """Made-up documents: clean texts under one id, and copies without any."""
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(1, one), (1, two), (1, one), (None, three), (None, three), (2, three), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, one), (1, two), (2, three), (None, "alone")]
+
+
 def test_shingles():
     assert len(shingle_set("a b c d e f")) == 2 and len(shingle_set("A b")) == 1
     assert shingle_set("A b").tolist() == shingle_set(" a\tB\n").tolist() and len(shingle_set(" \n")) == 0
