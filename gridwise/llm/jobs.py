@@ -11,11 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwise.llm import fingerprints, language, mixing, near_duplicates, packing, sharding, token_counts, toxicity, vector_search, warc
+from gridwise.llm import fingerprints, language, mixing, near_duplicates, packing, sharding, token_alignment, token_counts, toxicity, url_reputation, vector_search, warc, whitening
 from gridwise.session import checkpoint_root, new_job_dir
 from gridwise.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +124,39 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "record.doc_id", (remainder("record.doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align every document's tokens of two vocabularies and weigh the links by their number."""
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (VOCABULARY, PIECES)]
+    linked = token_alignment.link_statistics(read_table(spark, folder, "documents"), *vocabularies)
+    return linked.select(
+        F.col("key").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by rules and by its host's labelled pages.
+
+    A page counts as bad when the label under its number says toxic or low quality.
+    """
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    outcomes = read_table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), bad.cast("int").alias("bad"))
+    return url_reputation.judge_urls(read_table(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each."""
+    embeddings = read_table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(embeddings)
+    rows = whitening.whiten(embeddings, model).select("key", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(e) for e in model.explained]) if model else F.array().cast("array<double>")
+    return rows.select(
+        F.col("key").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
