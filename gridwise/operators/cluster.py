@@ -33,6 +33,11 @@ def _length(dx: Column, dy: Column) -> Column:
     return F.round(F.sqrt(dx * dx + dy * dy), 9)
 
 
+def _are_near(dx: Column, dy: Column, distance: float) -> Column:
+    # Most pairs are far apart, which a comparison of squares tells at less cost.
+    return (dx * dx + dy * dy <= distance * distance) & (_length(dx, dy) < distance)
+
+
 def _boxed(points: DataFrame, *by: Column | str) -> DataFrame:
     sides = (F.min("x"), F.min("y"), F.max("x"), F.max("y"))
     return points.groupBy(*by).agg(*[side.alias(name) for side, name in zip(sides, BOX)])
@@ -91,7 +96,7 @@ def _touching(pairs: DataFrame, points: DataFrame, distance: float) -> DataFrame
             F.struct("x", "y").alias(f"{side}_at"),
         )
         open_pairs = open_pairs.join(exact, [side, f"{side}x", f"{side}y"])
-    near = _length(F.col("a_at.x") - F.col("b_at.x"), F.col("a_at.y") - F.col("b_at.y")) < distance
+    near = _are_near(F.col("a_at.x") - F.col("b_at.x"), F.col("a_at.y") - F.col("b_at.y"), distance)
     return found.union(open_pairs.where(near).select("a", "b").distinct())
 
 
@@ -106,7 +111,7 @@ def _full_cell_pairs(core: DataFrame, distance: float) -> DataFrame:
         "a", "a_ends", (F.col("cx") + F.col("step.i")).alias("cx"), (F.col("cy") + F.col("step.j")).alias("cy")
     )
     b = cells.select(F.col("cell").alias("b"), F.col("ends").alias("b_ends"), "cx", "cy")
-    near = F.exists("a_ends", lambda p: F.exists("b_ends", lambda q: _length(p["x"] - q["x"], p["y"] - q["y"]) < distance))
+    near = F.exists("a_ends", lambda p: F.exists("b_ends", lambda q: _are_near(p["x"] - q["x"], p["y"] - q["y"], distance)))
     return a.join(b, ["cx", "cy"]).select("a", "b", near.alias("near"))
 
 
@@ -135,7 +140,7 @@ def density_clusters(points: DataFrame, distance: float, least: int, id_col: str
     sparse = places.where("not full").select(F.col("place").alias("of"), F.struct("x", "y").alias("at"), around("cx"), "cy")
     near = (
         sparse.select("of", "at", "cx", around("cy")).join(places, ["cx", "cy"])
-        .where(_length(F.col("x") - F.col("at.x"), F.col("y") - F.col("at.y")) < distance)
+        .where(_are_near(F.col("x") - F.col("at.x"), F.col("y") - F.col("at.y"), distance))
         .select("of", "place", "n")
     ).checkpoint()
     dense = near.groupBy("of").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(F.col("of").alias("place"))
