@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridwise.functions import geometry as geo
 from gridwise.functions.numbers import no_negative_zero
 from gridwise.operators.join import grid_join
+from gridwise.operators.overlay import overlay_areas
 from gridwise.operators.union import polygon_union as _polygon_union
 from gridwise.operators.union import shared_boundaries
 from gridwise.session import new_job_dir, spread
@@ -81,6 +82,15 @@ def zone_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def zone_overlay_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """The area that each zone shares with each zone of the other zone map.
+
+    Pairs with less than a billionth of a square degree in common only touch.
+    """
+    taxi_zones = zones_table(spark, folder, table="taxi_zones").withColumnRenamed("zone_id", "taxi_zone_id")
+    return overlay_areas(zones_table(spark, folder), taxi_zones, "zone_id", "taxi_zone_id", 1e-9)
+
+
 def ride_pickup_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every ride row with a pickup position as a point ``(ride_id, x, y, pickup_at)``."""
     rides = read_table(spark, folder, "cab_rides")
