@@ -154,9 +154,10 @@ def _box_per(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _bucket(value: Column, cuts: Column) -> Column:
-    """Index of the quantile range holding ``value``: cuts below it."""
-    return F.size(F.filter(cuts, lambda c: c < value)).cast("int")
+def cuts_below(value: Column, cuts: Column) -> Column:
+    """How many of the ascending ``cuts`` lie below ``value``, by binary search."""
+    steps = F.array(*[F.lit(MAX_TILES >> k) for k in range(MAX_TILES.bit_length())])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) < value, at + step).otherwise(at))
 
 
 def hilbert_tiles(sample: DataFrame, n_tiles: int, full_extent: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def hilbert_tiles(sample: DataFrame, n_tiles: int, full_extent: DataFrame) -> Da
     cuts = keyed.agg(F.percentile_approx("hkey", fractions, 10000).alias("cuts")) if fractions else None
     if cuts is None:
         return _box_per(keyed.withColumn("tile_id", F.lit(0)), "tile_id")
-    tagged = keyed.crossJoin(F.broadcast(cuts)).withColumn("tile_id", _bucket(F.col("hkey"), F.col("cuts")))
+    tagged = keyed.crossJoin(F.broadcast(cuts)).withColumn("tile_id", cuts_below(F.col("hkey"), F.col("cuts")))
     return _box_per(tagged, "tile_id").select("tile_id", "xmin", "ymin", "xmax", "ymax", "n_sample")
 
 
@@ -180,12 +181,12 @@ def str_tiles(sample: DataFrame, n_tiles: int) -> DataFrame:
     yf = [k / per_slab for k in range(1, per_slab)]
     xcuts = sample.agg(F.percentile_approx("x", xf or [0.5], 10000).alias("xc"))
     with_slab = sample.crossJoin(F.broadcast(xcuts)).withColumn(
-        "slab", _bucket(F.col("x"), F.col("xc")) if xf else F.lit(0)
+        "slab", cuts_below(F.col("x"), F.col("xc")) if xf else F.lit(0)
     )
     ycuts = with_slab.groupBy("slab").agg(F.percentile_approx("y", yf or [0.5], 10000).alias("yc"))
     tagged = with_slab.join(ycuts, "slab").withColumn(
         "tile_id",
-        (F.col("slab") * per_slab + (_bucket(F.col("y"), F.col("yc")) if yf else F.lit(0))).cast("int"),
+        (F.col("slab") * per_slab + (cuts_below(F.col("y"), F.col("yc")) if yf else F.lit(0))).cast("int"),
     )
     return _box_per(tagged, "tile_id").select("tile_id", "xmin", "ymin", "xmax", "ymax", "n_sample")
 
@@ -311,7 +312,7 @@ def write_clustered(
     if fractions:
         cuts = keyed.agg(F.percentile_approx("hkey", fractions, 10000).alias("_cuts"))
         keyed = keyed.crossJoin(F.broadcast(cuts))
-        tile = F.when(F.col("hkey").isNull(), F.lit(OVERFLOW_TILE)).otherwise(_bucket(F.col("hkey"), F.col("_cuts")))
+        tile = F.when(F.col("hkey").isNull(), F.lit(OVERFLOW_TILE)).otherwise(cuts_below(F.col("hkey"), F.col("_cuts")))
         keyed = keyed.withColumn("tile_id", tile.cast("int")).drop("_cuts")
     else:
         keyed = keyed.withColumn(

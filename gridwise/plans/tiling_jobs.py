@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwise.operators import tiled_join as tj
 from gridwise.operators import tiling as tl
 from gridwise.operators.query import extent
 from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir
+from gridwise.plans.zone_jobs import covering_pairs
 from gridwise.sources.tables import landmark_points, read_table, zip_boxes
+from gridwise.sources.zones import zones_table
 
 N_TILES = 100
 REBALANCE_PARTITIONS = 200
@@ -108,6 +111,44 @@ def join_rect_points_tiled(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("zcta", "point_id")
 
 
+def join_over_tilings(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of every window in three joins, each run over four tilings of its objects.
+
+    Landmarks in postal boxes, postal boxes in postal boxes and zones in zones.  The
+    numbers of objects and windows of every tile go to ``<job dir>/tiles``, to compare
+    how the tilings balance the work.
+    """
+    base = new_job_dir(spark, "join_over_tilings")
+    zip_boxes(spark, folder).write.parquet(f"{base}/boxes")
+    boxes = spark.read.parquet(f"{base}/boxes").withColumnRenamed("zcta", "window_id")
+    zones = zones_table(spark, folder)
+    named = zones.withColumn("window_id", F.col("zone_id").cast("string"))
+    joins = {
+        "points_in_boxes": (boxes, landmark_points(spark, folder), "point_id"),
+        "boxes_in_boxes": (boxes, boxes.withColumnRenamed("window_id", "object_id"), "object_id"),
+        "zones_in_zones": (
+            named.select("window_id", F.col("rings").alias("window_rings"), *tj.BOX),
+            zones.select("zone_id", F.col("rings").alias("object_rings"), *tj.BOX), "zone_id",
+        ),
+    }
+    for join_name, (windows, objects, id_col) in joins.items():
+        for tiling in tj.TILINGS:
+            part = f"join_name={join_name}/tiling={tiling}"
+            tj.place(tj.with_centres(objects), tiling, id_col, N_TILES).write.parquet(f"{base}/placed/{part}")
+            placed = spark.read.parquet(f"{base}/placed/{part}")
+            tiles = tj.tile_boxes(placed)
+            tj.windows_in_tiles(windows.select("window_id", *tj.BOX), tiles).write.parquet(f"{base}/dealt/{part}")
+            dealt = spark.read.parquet(f"{base}/dealt/{part}")
+            held = dealt.groupBy("tile_id").agg(F.count("*").alias("n_windows"))
+            tiles.join(held, "tile_id", "left").fillna(0, ["n_windows"]).write.parquet(f"{base}/tiles/{part}")
+            pairs = tj.contained_in_tiles(dealt, placed)
+            if join_name == "zones_in_zones":
+                pairs = covering_pairs(pairs.join(windows.select("window_id", "window_rings"), "window_id"))
+            matches = pairs.groupBy("window_id").agg(F.countDistinct(id_col).alias("n_matches"))
+            windows.select("window_id").join(matches, "window_id", "left").fillna(0, ["n_matches"]).write.parquet(f"{base}/matches/{part}")
+    return spark.read.parquet(f"{base}/matches").select("join_name", "tiling", "window_id", "n_matches")
+
+
 def write_landmarks_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """Write all landmarks clustered by Hilbert key with a tile summary; return the summary."""
     out = new_job_dir(spark, "write_landmarks_clustered")

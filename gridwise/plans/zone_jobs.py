@@ -37,11 +37,18 @@ def polygon_contains_pairs(windows: DataFrame, objects: DataFrame) -> DataFrame:
     """Candidate pairs (box containment) refined by exact polygon containment.
 
     ``windows`` carry ``window_rings`` and ``objects`` carry ``object_rings``
-    beside their boxes.  Identical shapes cover each other and skip the test.
-    The test runs in stages: piece midpoints and hole points are computed
-    once per pair as columns, then checked against the window.
+    beside their boxes.
+    """
+    return covering_pairs(grid_join(windows, spread(objects), "contains"))
+
+
+def covering_pairs(cands: DataFrame) -> DataFrame:
+    """Those pairs of ``window_rings`` and ``object_rings`` where the window covers the object.
+
+    Identical shapes cover each other and skip the test.  It runs in stages: piece
+    midpoints and hole points are computed once per pair as columns, then checked
+    against the window.
     """
-    cands = grid_join(windows, spread(objects), "contains")
     same = F.col("window_rings") == F.col("object_rings")
     staged = cands.where(~same).withColumns(
         {
