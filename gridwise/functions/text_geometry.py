@@ -1,10 +1,9 @@
 """Parse geometry text (WKT, GeoJSON, delimited fields) into coordinate arrays.
 
-Every parser is a column expression returning a struct with the parsed value
-and a ``reason`` that is null when the text is valid, so one pass over the
-input both parses the good rows and labels the bad ones for quarantine.  No
-Python runs per row: the parsing is regular expressions, ``split`` and
-higher-order functions over the pieces.
+Every parser adds the parsed value and a ``reason`` that is null when the text is
+valid, so one pass over the input both parses the good rows and labels the bad ones
+for quarantine.  No Python runs per row: the parsing is regular expressions,
+``split`` and higher-order functions over the pieces.
 """
 
 from __future__ import annotations
@@ -62,134 +61,17 @@ def _closed_rings_ok(rings: Column) -> Column:
     )
 
 
-def _wkt_group_points(group_text: Column) -> Column:
-    """Points of one WKT coordinate list ``"x y, x y, ..."``."""
-    items = F.split(strip(group_text), r"\s*,\s*")
-    tokens = F.transform(items, lambda s: F.split(strip(s), r"\s+"))
-    pts = _pairs_from_tokens(tokens)
-    sizes_ok = F.forall(tokens, lambda t: F.size(t) == 2)
-    return F.when(sizes_ok, pts)
-
-
 def _wkt_groups(text: Column) -> Column:
     """Innermost parenthesised groups of WKT text, without their parentheses."""
     return F.regexp_extract_all(text, F.lit(r"\(([^()]*)\)"), 1)
 
 
-def parse_wkt_polygon(wkt: Column) -> Column:
-    """``struct(rings, reason)`` for ``POLYGON ((x y, ...), (...))`` text.
-
-    The keyword is case-insensitive and spacing is free.  Rings keep their
-    order and closing point; each needs at least four points, last equal to
-    first.  ``EMPTY``, other types, bad numbers and unclosed rings give a
-    reason and null rings.
-    """
-    body = F.regexp_extract(wkt, r"(?is)^\s*POLYGON\s*\((.*)\)\s*$", 1)
-    has_keyword = wkt.rlike(r"(?is)^\s*POLYGON\s*\(.*\)\s*$")
-    shape_ok = body.rlike(r"^\s*\([^()]*\)(\s*,\s*\([^()]*\))*\s*$")
-    rings = F.transform(_wkt_groups(body), lambda g: _wkt_group_points(g))
-    numbers_ok = F.forall(rings, lambda r: r.isNotNull() & _all_points_ok(r))
-    reason = (
-        F.when(wkt.isNull(), F.lit("null text"))
-        .when(~has_keyword, F.lit("not a POLYGON"))
-        .when(~shape_ok, F.lit("malformed rings"))
-        .when(~numbers_ok, F.lit("bad coordinate"))
-        .when(~_closed_rings_ok(rings), F.lit("ring not closed or too short"))
-    )
-    return F.struct(F.when(reason.isNull(), rings).alias("rings"), reason.alias("reason"))
-
-
-def parse_wkt_any(wkt: Column) -> Column:
-    """``struct(points, kind, reason)`` for WKT of any simple or multi type.
-
-    ``points`` lists every coordinate of every part and ring.  Polygon rings
-    must be closed with at least four points; a POINT holds exactly one.
-    """
-    text = strip(wkt)
-    kind = F.upper(F.regexp_extract(text, r"(?i)^([A-Za-z]+)\s*\(", 1))
-    rest = F.regexp_extract(text, r"(?s)^[A-Za-z]+\s*(\(.*\))$", 1)
-    skeleton = F.regexp_replace(
-        F.regexp_replace(rest, INNER_GROUP, "X"), r"\s+", ""
-    )
-    skeleton_ok = F.lit(False)
-    for name, pattern in _WKT_SKELETONS.items():
-        skeleton_ok = skeleton_ok | ((kind == name) & skeleton.rlike(pattern))
-    groups = F.transform(_wkt_groups(rest), lambda g: _wkt_group_points(g))
-    numbers_ok = F.forall(groups, lambda r: r.isNotNull() & _all_points_ok(r))
-    points = F.flatten(groups)
-    polygonal = kind.isin("POLYGON", "MULTIPOLYGON")
-    reason = (
-        F.when(wkt.isNull(), F.lit("null text"))
-        .when(~F.coalesce(skeleton_ok, F.lit(False)), F.lit("malformed WKT"))
-        .when(~numbers_ok, F.lit("bad coordinate"))
-        .when(polygonal & ~_closed_rings_ok(groups), F.lit("ring not closed or too short"))
-        .when((kind == "POINT") & (F.size(points) != 1), F.lit("POINT needs one coordinate"))
-    )
-    return F.struct(
-        F.when(reason.isNull(), points).alias("points"),
-        kind.alias("kind"),
-        reason.alias("reason"),
-    )
-
-
-def _json_array_points(coords_text: Column) -> Column:
-    """Points of the innermost JSON arrays in ``coords_text`` (first two numbers each)."""
-    arrays = F.regexp_extract_all(coords_text, F.lit(r"\[([^\[\]]*)\]"), 1)
-    tokens = F.transform(arrays, lambda a: F.split(strip(a), r"\s*,\s*"))
-    ok = F.forall(tokens, lambda t: (F.size(t) >= 2) & F.forall(t, lambda s: parse_number(s).isNotNull()))
-    return F.when(ok, _pairs_from_tokens(tokens))
-
-
-def parse_geojson(line: Column, allowed: tuple[str, ...] | None = None) -> Column:
-    """``struct(type, parts, reason)`` for one bare GeoJSON geometry object.
-
-    ``parts`` is an array of coordinate lists: the innermost arrays of
-    positions grouped by their enclosing array (one list for Point and
-    LineString, one per ring for polygons).  Types outside ``allowed`` and
-    broken or cut-off JSON give a reason.
-    """
-    # Read as the only element of an array, so text after the object is an error.
-    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<type:string,coordinates:string>>")
-    is_array = line.rlike(r'"coordinates"\s*:\s*\[')
-    obj = F.when((F.size(objects) == 1) & is_array, objects[0])
-    gtype = obj["type"]
-    coords = F.regexp_replace(obj["coordinates"], r"\s+", "")
-    n_open = F.size(F.split(coords, r"\[")) - 1
-    n_close = F.size(F.split(coords, r"\]")) - 1
-    depth_ok = F.lit(False)
-    for name, depth in _GEOJSON_DEPTH.items():
-        depth_ok = depth_ok | (
-            (gtype == name)
-            & coords.rlike("^" + r"\[" * depth + r"[^\[\]]")
-            & ~coords.contains("[" * (depth + 1))
-        )
-    depth_ok = depth_ok & (n_open == n_close)
-    # Lists of positions (rings, lines) are separated by "]],[[" at any depth.
-    pos_lists = F.split(coords, r"(?<=\]\]),(?=\[\[)")
-    parts = F.transform(pos_lists, lambda s: _json_array_points(s))
-    numbers_ok = F.forall(parts, lambda p: p.isNotNull())
-    type_ok = gtype.isin(*(allowed or tuple(_GEOJSON_DEPTH)))
-    polygonal = gtype.isin("Polygon", "MultiPolygon")
-    reason = (
-        F.when(line.isNull() | gtype.isNull() | obj["coordinates"].isNull(), F.lit("invalid JSON geometry"))
-        .when(~type_ok, F.concat(F.lit("unexpected type "), gtype))
-        .when(~F.coalesce(depth_ok, F.lit(False)), F.lit("malformed coordinates"))
-        .when(~numbers_ok, F.lit("bad coordinate"))
-        .when(polygonal & ~_closed_rings_ok(parts), F.lit("ring not closed or too short"))
-    )
-    return F.struct(
-        gtype.alias("type"),
-        F.when(reason.isNull(), parts).alias("parts"),
-        reason.alias("reason"),
-    )
-
-
 def parse_wkt_polygons(df: DataFrame, col: str) -> DataFrame:
     """``df`` with ``rings`` and ``reason`` parsed from the POLYGON text in ``col``.
 
-    The same rules as :func:`parse_wkt_polygon`, computed in three
-    projections (tokens, then points, then checks) so each intermediate
-    array is built once per row rather than once per use.
+    Rings keep their order and closing point; each needs at least four points, last
+    equal to first.  ``EMPTY``, other types, bad numbers and unclosed rings give a reason
+    and null rings.  Each projection builds its arrays once per row.
     """
     wkt = F.col(col)
     body = F.regexp_extract(wkt, r"(?is)^\s*POLYGON\s*\((.*)\)\s*$", 1)
@@ -222,3 +104,86 @@ def parse_wkt_polygons(df: DataFrame, col: str) -> DataFrame:
     return staged.withColumn(
         "rings", F.when(F.col("reason").isNull(), rings)
     ).drop("_has_kw", "_shape_ok", "_tokens", "_sizes_ok", "_rings")
+
+
+def parse_geojson(df: DataFrame, col: str) -> DataFrame:
+    """``df`` with ``shape_type``, ``parts`` and ``reason`` parsed from the GeoJSON in ``col``.
+
+    Each text must be one bare geometry object.  ``parts`` has one list of points for
+    every ring or line, or a single one; of every position the first two numbers count.
+    Broken or cut-off JSON and unclosed rings give a reason.  Each projection builds its
+    arrays once per row.
+    """
+    line = F.col(col)
+    staged = df.withColumn(
+        "_object", F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<type:string,coordinates:string>>")
+    ).withColumns({
+        "shape_type": F.when((F.size("_object") == 1) & line.rlike(r'"coordinates"\s*:\s*\['), F.col("_object")[0]["type"]),
+        "_coords": F.regexp_replace(F.get("_object", F.lit(0))["coordinates"], r"\s+", ""),
+    })
+    kind, coords = F.col("shape_type"), F.col("_coords")
+    arrays = lambda text: F.regexp_extract_all(text, F.lit(r"\[([^\[\]]*)\]"), 1)
+    staged = staged.withColumns({
+        "_depth": F.length(F.regexp_extract(coords, r"^\[*", 0)),
+        "_balance": F.length(F.translate(coords, "]", "")) - F.length(F.translate(coords, "[", "")),
+        "_tokens": F.transform(
+            F.split(coords, r"(?<=\]\]),(?=\[\[)"), lambda part: F.transform(arrays(part), lambda a: F.split(a, ","))
+        ),
+    })
+    depth = F.element_at(F.create_map(*[F.lit(v) for pair in _GEOJSON_DEPTH.items() for v in pair]), kind)
+    deeper = coords.contains(F.repeat(F.lit("["), depth + 1))
+    staged = staged.withColumns({
+        "_depth_ok": (F.col("_depth") == depth) & ~deeper & (F.col("_balance") == 0),
+        "_numbers": F.transform("_tokens", lambda part: F.transform(part, lambda t: F.transform(t, parse_number))),
+    })
+    numbers_ok = F.forall("_numbers", lambda part: F.forall(part, lambda t: (F.size(t) >= 2) & F.forall(t, lambda v: v.isNotNull())))
+    staged = staged.withColumns({
+        "_numbers_ok": numbers_ok,
+        "parts": F.transform("_numbers", lambda part: F.transform(part, lambda t: _point(F.get(t, F.lit(0)), F.get(t, F.lit(1))))),
+    })
+    reason = (
+        F.when(line.isNull() | kind.isNull() | coords.isNull(), F.lit("invalid JSON geometry"))
+        .when(depth.isNull(), F.concat(F.lit("unexpected type "), kind))
+        .when(~F.coalesce("_depth_ok", F.lit(False)), F.lit("malformed coordinates"))
+        .when(~F.col("_numbers_ok"), F.lit("bad coordinate"))
+        .when(kind.isin("Polygon", "MultiPolygon") & ~_closed_rings_ok(F.col("parts")), F.lit("ring not closed or too short"))
+    )
+    return staged.withColumn("reason", reason).drop(*[c for c in staged.columns if c.startswith("_") and c not in df.columns])
+
+
+def parse_wkt(df: DataFrame, col: str) -> DataFrame:
+    """``df`` with ``shape_type``, ``parts`` and ``reason`` parsed from the WKT in ``col``.
+
+    ``parts`` holds one list of points per coordinate list.  The keyword may be in any
+    case and spacing is free.  Polygon rings must be closed with at least four points; a
+    POINT holds exactly one.  Each projection builds its arrays once per row.
+    """
+    staged = df.withColumn("_text", strip(F.col(col))).withColumns({
+        "shape_type": F.upper(F.regexp_extract("_text", r"(?i)^([A-Za-z]+)\s*\(", 1)),
+        "_rest": F.regexp_extract("_text", r"(?s)^[A-Za-z]+\s*(\(.*\))$", 1),
+    })
+    staged = staged.withColumns({
+        "_skeleton": F.regexp_replace(F.regexp_replace("_rest", INNER_GROUP, "X"), r"\s+", ""),
+        "_tokens": F.transform(
+            _wkt_groups(F.col("_rest")),
+            lambda g: F.transform(F.split(strip(g), r"\s*,\s*"), lambda p: F.split(strip(p), r"\s+")),
+        ),
+    })
+    kind = F.col("shape_type")
+    skeleton_ok = F.lit(False)
+    for name, pattern in _WKT_SKELETONS.items():
+        skeleton_ok = skeleton_ok | ((kind == name) & F.col("_skeleton").rlike(pattern))
+    staged = staged.withColumns({
+        "_skeleton_ok": skeleton_ok,
+        "_pairs": F.forall("_tokens", lambda part: F.forall(part, lambda t: F.size(t) == 2)),
+        "parts": F.transform("_tokens", lambda part: F.transform(part, lambda t: _point(parse_number(t[0]), parse_number(F.get(t, F.lit(1)))))),
+    })
+    parts = F.col("parts")
+    reason = (
+        F.when(F.col(col).isNull(), F.lit("null text"))
+        .when(~F.coalesce("_skeleton_ok", F.lit(False)), F.lit("malformed WKT"))
+        .when(~F.col("_pairs") | ~F.forall(parts, _all_points_ok), F.lit("bad coordinate"))
+        .when(kind.isin("POLYGON", "MULTIPOLYGON") & ~_closed_rings_ok(parts), F.lit("ring not closed or too short"))
+        .when((kind == "POINT") & (F.size(F.flatten(parts)) != 1), F.lit("POINT needs one coordinate"))
+    )
+    return staged.withColumn("reason", reason).drop(*[c for c in staged.columns if c.startswith("_") and c not in df.columns])

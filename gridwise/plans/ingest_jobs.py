@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridwise.session import new_job_dir
 from gridwise.sources import shapes as sh
 from gridwise.sources.tables import read_table
+from gridwise.sources.writers import shape_geojson
 
 DELIMITED = ("csv", "tsv")
 
@@ -82,52 +83,40 @@ def read_polygons_wkt(spark: SparkSession, folder: str) -> DataFrame:
     return read_and_quarantine(spark, folder, "polygon", ("wkt",), "read_polygons_wkt")
 
 
-KINDS = ("point", "rectangle", "polygon")
-FORMATS = ("csv", "tsv", "geojson", "wkt")
-
-
-def parse_all_shapes(lines: DataFrame) -> DataFrame:
-    """Every line routed to the reader of its kind and format, in one pass.
-
-    The result has the point, box and polygon fields side by side (only the
-    ones of the line's kind are set) and a ``reason`` for lines that fail.
-    """
-    fmt, off, line, kind = F.col("format"), F.col("field_offset"), F.col("line"), F.col("kind")
-    known = kind.isin(*KINDS) & fmt.isin(*FORMATS)
-    pt = F.when(known & (kind == "point"), sh.parse_point(line, fmt, off))
-    rc = F.when(known & (kind == "rectangle"), sh.parse_rect(line, fmt, off))
-    pg = F.when(known & (kind == "polygon"), sh.parse_polygon(line, fmt, off))
-    return lines.select("line_id", "format", "kind", pt.alias("pt"), rc.alias("rc"), pg.alias("pg")).select(
-        "line_id",
-        "format",
-        "kind",
-        "pt",
-        "rc",
-        "pg",
-        F.when(~known, F.lit("unknown kind or format"))
-        .otherwise(F.coalesce(F.col("pt.reason"), F.col("rc.reason"), F.col("pg.reason")))
-        .alias("reason"),
-    )
-
-
 def shape_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Route all geometry lines to their readers; write three typed tables and a quarantine.
 
     Returns lines, parsed and quarantined counts per (format, kind).
     """
-    parsed = parse_all_shapes(read_table(spark, folder, "shape_lines"))
-    staged, out = _stage(spark, parsed, "shape_lines_ingest")
-    ok = staged.where(F.col("reason").isNull())
-    ok.where(F.col("kind") == "point").select("line_id", "pt.x", "pt.y").write.parquet(f"{out}/points")
-    ok.where(F.col("kind") == "rectangle").select(
-        "line_id", "rc.xmin", "rc.ymin", "rc.xmax", "rc.ymax"
-    ).write.parquet(f"{out}/rectangles")
-    ok.where(F.col("kind") == "polygon").select("line_id", F.col("pg.rings").alias("rings")).withColumns(
-        sh.polygon_columns(F.col("rings"))
-    ).write.parquet(f"{out}/polygons")
+    staged, out = _stage(spark, sh.parse_lines(read_table(spark, folder, "shape_lines")), "shape_lines_ingest")
+    for kind in sh.KINDS:
+        sh.good(staged, kind).write.parquet(f"{out}/{kind}s")
     sh.quarantined(staged).write.parquet(f"{out}/quarantine")
     return staged.groupBy("format", "kind").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_parsed"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_quarantined"),
     )
+
+
+def convert_shape_files(spark: SparkSession, folders: list[tuple[str, str, str, int]], output: str) -> DataFrame:
+    """Read geometry text files of several formats and write their shapes as GeoJSON.
+
+    ``folders`` lists (path, kind, format, offset).  ``<output>/geojson`` receives one
+    geometry per line and ``<output>/quarantine`` the invalid lines with a reason, among
+    them lines with a carriage return inside; both must be new.  Returns the valid lines
+    with their bounding box and ``geojson``.
+    """
+    lines = sh.file_lines(spark, *folders[0])
+    for folder in folders[1:]:
+        lines = lines.union(sh.file_lines(spark, *folder))
+    out = new_job_dir(spark, "convert_shape_files")
+    lines.write.parquet(f"{out}/lines")
+    broken = F.when(F.contains("line", F.lit("\r")), F.lit("carriage return inside"))
+    parsed = sh.parse_lines(spark.read.parquet(f"{out}/lines")).withColumn("reason", F.coalesce(broken, "reason"))
+    parsed.withColumn("geojson", F.when(F.col("reason").isNull(), shape_geojson())).drop("parts").write.parquet(f"{out}/parsed")
+    stored = spark.read.parquet(f"{out}/parsed")
+    stored.where("reason is not null").select("kind", "format", "field_offset", "line", "reason").write.json(f"{output}/quarantine")
+    valid = stored.where("reason is null").drop("reason")
+    valid.select("geojson").write.text(f"{output}/geojson")
+    return valid

@@ -1,10 +1,9 @@
 """Readers for geometry text: points, rectangles and polygons from delimited,
 GeoJSON or WKT lines.
 
-Each reader is a column expression over a text column, so it works on
-``spark.read.text`` output, on a table of raw lines, or on any string column.
-A reader returns a struct of the parsed fields plus ``reason``; rows with a
-reason go to quarantine, the rest to the typed output.
+:func:`parse_lines` works on a table of raw lines and :func:`read_shape_files` on text
+files.  Both add the shape and a ``reason``; rows with a reason go to quarantine, the
+rest to the typed output.
 
 Formats:
 
@@ -17,187 +16,107 @@ Formats:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwise.functions import geometry as geo
 from gridwise.functions.numbers import parse_number
-from gridwise.functions.text_geometry import parse_geojson, parse_wkt_any, parse_wkt_polygon
+from gridwise.functions.text_geometry import parse_geojson, parse_wkt
 
-POINT_T = "struct<x:double,y:double,reason:string>"
-RECT_T = "struct<xmin:double,ymin:double,xmax:double,ymax:double,reason:string>"
-POLY_T = "struct<rings:array<array<struct<x:double,y:double>>>,reason:string>"
+KINDS = ("point", "rectangle", "polygon")
+FORMATS = ("csv", "tsv", "geojson", "wkt")
+PARTS_T = "array<array<struct<x:double,y:double>>>"
 
 
-def _fields(line: Column, fmt: Column | str) -> Column:
-    sep = fmt if isinstance(fmt, str) else None
-    if sep is not None:
-        return F.split(line, "\t" if sep in ("tsv", "wkt") else ",")
-    return F.when(fmt == "csv", F.split(line, ",")).otherwise(F.split(line, "\t"))
 
-
-def _field(fields: Column, offset: Column, k: int) -> Column:
-    return F.get(fields, offset + k)
-
-
-def delimited_point(line: Column, fmt, offset: Column) -> Column:
-    """Point from fields ``offset`` and ``offset + 1``."""
-    f = _fields(line, fmt)
-    x, y = parse_number(_field(f, offset, 0)), parse_number(_field(f, offset, 1))
-    reason = F.when(x.isNull() | y.isNull(), F.lit("missing or bad number"))
-    return F.struct(x.alias("x"), y.alias("y"), reason.alias("reason")).cast(POINT_T)
-
-
-def delimited_rect(line: Column, fmt, offset: Column) -> Column:
-    """Box from fields ``offset .. offset + 3`` holding two opposite corners."""
-    f = _fields(line, fmt)
-    x1, y1, x2, y2 = (parse_number(_field(f, offset, k)) for k in range(4))
-    bad = x1.isNull() | y1.isNull() | x2.isNull() | y2.isNull()
-    return F.struct(
-        F.least(x1, x2).alias("xmin"),
-        F.least(y1, y2).alias("ymin"),
-        F.greatest(x1, x2).alias("xmax"),
-        F.greatest(y1, y2).alias("ymax"),
-        F.when(bad, F.lit("missing or bad number")).alias("reason"),
-    ).cast(RECT_T)
-
-
-def delimited_polygon(line: Column, fmt, offset: Column) -> Column:
-    """One closed ring from every field after the leading ``offset`` fields.
-
-    Even and odd fields are paired with ``zip_with``; no lambda indexes into
-    another array expression, so the work stays linear in the ring length.
-    """
-    f = _fields(line, fmt)
-    rest = F.slice(f, offset + 1, F.greatest(F.size(f) - offset, F.lit(0)))
-    nums = F.transform(rest, parse_number)
-    xs = F.filter(nums, lambda v, i: i % 2 == 0)
-    ys = F.filter(nums, lambda v, i: i % 2 == 1)
-    ring = F.zip_with(xs, ys, lambda a, b: F.struct(a.alias("x"), b.alias("y")))
-    n = F.size(rest)
+def _delimited(lines: DataFrame) -> DataFrame:
+    """Add ``parts`` and ``reason`` of delimited lines; a box is its two corners."""
+    fields = F.when(F.col("format") == "csv", F.split("line", ",")).otherwise(F.split("line", "\t"))
+    used = F.when(F.col("kind") == "point", 2).when(F.col("kind") == "rectangle", 4).otherwise(F.size("_fields"))
+    staged = lines.withColumn("_fields", fields).withColumn(
+        "_numbers", F.transform(F.slice("_fields", F.col("field_offset") + 1, used), parse_number)
+    )
+    numbers = F.col("_numbers")
+    staged = staged.withColumn("_ring", F.zip_with(
+        F.filter(numbers, lambda v, i: i % 2 == 0), F.filter(numbers, lambda v, i: i % 2 == 1),
+        lambda x, y: F.struct(x.alias("x"), y.alias("y")),
+    ))
+    n, least = F.size(numbers), F.when(F.col("kind") == "point", 2).when(F.col("kind") == "rectangle", 4).otherwise(1)
     reason = (
-        F.when(F.exists(nums, lambda v: v.isNull()) | (n == 0), F.lit("missing or bad number"))
+        F.when((n < least) | F.exists(numbers, lambda v: v.isNull()), F.lit("missing or bad number"))
         .when(n % 2 != 0, F.lit("odd number of coordinates"))
-        .when(n < 8, F.lit("ring has fewer than 4 points"))
-        .when(ring[0] != F.element_at(ring, -1), F.lit("ring not closed"))
-    )
-    return F.struct(
-        F.when(reason.isNull(), F.array(ring)).alias("rings"), reason.alias("reason")
-    ).cast(POLY_T)
-
-
-def geojson_point(line: Column) -> Column:
-    g = parse_geojson(line, ("Point",))
-    p = g["parts"][0][0]
-    return F.struct(p["x"].alias("x"), p["y"].alias("y"), g["reason"].alias("reason")).cast(POINT_T)
-
-
-def _box_of(points: Column, reason: Column) -> Column:
-    return F.struct(
-        F.array_min(F.transform(points, lambda p: p["x"])).alias("xmin"),
-        F.array_min(F.transform(points, lambda p: p["y"])).alias("ymin"),
-        F.array_max(F.transform(points, lambda p: p["x"])).alias("xmax"),
-        F.array_max(F.transform(points, lambda p: p["y"])).alias("ymax"),
-        reason.alias("reason"),
-    ).cast(RECT_T)
-
-
-def geojson_rect(line: Column) -> Column:
-    """Bounding box of any GeoJSON geometry."""
-    g = parse_geojson(line)
-    return _box_of(F.flatten(g["parts"]), g["reason"])
-
-
-def geojson_polygon(line: Column) -> Column:
-    g = parse_geojson(line, ("Polygon",))
-    return F.struct(g["parts"].alias("rings"), g["reason"].alias("reason")).cast(POLY_T)
-
-
-def _wkt_field(line: Column, offset: Column) -> Column:
-    return F.get(F.split(line, "\t"), offset)
-
-
-def _missing(text: Column, parsed_reason: Column) -> Column:
-    return F.when(text.isNull(), F.lit("missing field")).otherwise(parsed_reason)
-
-
-def wkt_point(line: Column, offset: Column) -> Column:
-    """A POINT's coordinate, or the lower-left corner of any other geometry's box."""
-    text = _wkt_field(line, offset)
-    g = parse_wkt_any(text)
-    pts = g["points"]
-    x = F.array_min(F.transform(pts, lambda p: p["x"]))
-    y = F.array_min(F.transform(pts, lambda p: p["y"]))
-    return F.struct(x.alias("x"), y.alias("y"), _missing(text, g["reason"]).alias("reason")).cast(POINT_T)
-
-
-def wkt_rect(line: Column, offset: Column) -> Column:
-    text = _wkt_field(line, offset)
-    g = parse_wkt_any(text)
-    return _box_of(g["points"], _missing(text, g["reason"]))
-
-
-def wkt_polygon(line: Column, offset: Column) -> Column:
-    text = _wkt_field(line, offset)
-    g = parse_wkt_polygon(text)
-    return F.struct(g["rings"].alias("rings"), _missing(text, g["reason"]).alias("reason")).cast(POLY_T)
-
-
-def parse_point(line: Column, fmt: Column, offset: Column) -> Column:
-    return (
-        F.when(fmt.isin("csv", "tsv"), delimited_point(line, fmt, offset))
-        .when(fmt == "geojson", geojson_point(line))
-        .when(fmt == "wkt", wkt_point(line, offset))
+        .when((F.col("kind") == "polygon") & (n < 8), F.lit("ring has fewer than 4 points"))
+        .when((F.col("kind") == "polygon") & (F.get("_ring", F.lit(0)) != F.get("_ring", n / 2 - 1)), F.lit("ring not closed"))
     )
+    return staged.withColumns({"parts": F.array("_ring"), "reason": reason}).drop("_fields", "_numbers", "_ring")
 
 
-def parse_rect(line: Column, fmt: Column, offset: Column) -> Column:
-    return (
-        F.when(fmt.isin("csv", "tsv"), delimited_rect(line, fmt, offset))
-        .when(fmt == "geojson", geojson_rect(line))
-        .when(fmt == "wkt", wkt_rect(line, offset))
-    )
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines of any kinds and formats, each by the reader for its own.
 
-
-def parse_polygon(line: Column, fmt: Column, offset: Column) -> Column:
-    return (
-        F.when(fmt.isin("csv", "tsv"), delimited_polygon(line, fmt, offset))
-        .when(fmt == "geojson", geojson_polygon(line))
-        .when(fmt == "wkt", wkt_polygon(line, offset))
+    ``lines`` hold ``kind``, ``format``, ``field_offset`` and ``line``, and may hold more.
+    Adds ``parts`` (the rings of a polygon, else the points read), the bounding box (a
+    polygon's is that of its shell; a point is the box's lower left corner) and the
+    ``reason`` why a line is invalid, which leaves the others null.
+    """
+    typed = lines.where(F.col("kind").isin(*KINDS) & F.col("format").isin(*FORMATS))
+    kind, found = F.col("kind"), F.upper("shape_type")
+    wanted = (
+        F.when((kind == "polygon") & (found != "POLYGON"), F.lit("not a polygon"))
+        .when((kind == "point") & (F.col("format") == "geojson") & (found != "POINT"), F.lit("not a point"))
     )
+    text = typed.where("format = 'wkt'").withColumn("_wkt", F.get(F.split("line", "\t"), F.col("field_offset")))
+    read = [
+        _delimited(typed.where("format in ('csv', 'tsv')")),
+        *[
+            df.withColumn("reason", F.coalesce("reason", wanted)).drop("shape_type", "_wkt")
+            for df in (parse_geojson(typed.where("format = 'geojson'"), "line"), parse_wkt(text, "_wkt"))
+        ],
+        lines.where(~F.coalesce(F.col("kind").isin(*KINDS) & F.col("format").isin(*FORMATS), F.lit(False)))
+        .withColumns({"parts": F.lit(None).cast(PARTS_T), "reason": F.lit("unknown kind or format")}),
+    ]
+    parsed = read[0]
+    for more in read[1:]:
+        parsed = parsed.unionByName(more)
+    parsed = parsed.withColumn("parts", F.when(F.col("reason").isNull(), F.col("parts")))
+    spot = F.when(kind == "polygon", F.col("parts")[0]).otherwise(F.flatten("parts"))
+    side = lambda pick, axis: pick(F.transform("_points", lambda p: p[axis]))
+    return parsed.withColumn("_points", spot).withColumns({
+        "xmin": side(F.array_min, "x"), "ymin": side(F.array_min, "y"),
+        "xmax": side(F.array_max, "x"), "ymax": side(F.array_max, "y"),
+    }).drop("_points")
+
+
+def file_lines(spark: SparkSession, path: str, kind: str, format: str, offset: int = 0) -> DataFrame:
+    """The lines of the text files under ``path``, marked as one kind and format.
+
+    Lines end in line feeds.  ``offset`` is the number of fields before the geometry.
+    """
+    marks = {"kind": F.lit(kind), "format": F.lit(format), "field_offset": F.lit(offset)}
+    return spark.read.text(path, lineSep="\n").withColumns(marks).select(*marks, F.col("value").alias("line"))
 
 
-def polygon_columns(rings: Column) -> dict[str, Column]:
-    """Shell box and area columns of parsed rings (column named ``rings``)."""
-    box = geo.ring_box_sql("rings[0]")
-    out = {k: F.expr(v) for k, v in box.items()}
-    out["area"] = F.expr(geo.polygon_area_sql("rings"))
-    return out
+def read_shape_files(spark: SparkSession, path: str, kind: str, format: str, offset: int = 0) -> DataFrame:
+    """Read geometry text files: :func:`parse_lines` of the lines under ``path``."""
+    return parse_lines(file_lines(spark, path, kind, format, offset))
 
 
 def read_shapes(lines: DataFrame, kind: str, formats: tuple[str, ...]) -> DataFrame:
-    """Parse the ``lines`` of one kind and some formats into ``(line_id, ..., reason)``.
-
-    ``lines`` needs ``line_id, format, field_offset, line`` and ``kind``
-    columns.  Filters on kind and format reach the scan.
-    """
-    sel = lines.where((F.col("kind") == kind) & F.col("format").isin(*formats))
-    fmt, off, line = F.col("format"), F.col("field_offset"), F.col("line")
-    parser = {"point": parse_point, "rectangle": parse_rect, "polygon": parse_polygon}[kind]
-    return sel.select("line_id", "format", "kind", parser(line, fmt, off).alias("g")).select(
-        "line_id", "format", "kind", "g.*"
-    )
+    """Parse the ``lines`` of one kind and some formats; both filters reach the scan."""
+    return parse_lines(lines.where((F.col("kind") == kind) & F.col("format").isin(*formats)))
 
 
 def good(parsed: DataFrame, kind: str) -> DataFrame:
-    """Typed rows of a parsed set: points, boxes, or polygons with box and area."""
-    ok = parsed.where(F.col("reason").isNull())
+    """Typed rows of one kind: points, boxes, or polygons with box and area."""
+    ok = parsed.where((F.col("kind") == kind) & F.col("reason").isNull())
     if kind == "point":
-        return ok.select("line_id", "x", "y")
+        return ok.select("line_id", F.col("xmin").alias("x"), F.col("ymin").alias("y"))
+    box = ("xmin", "ymin", "xmax", "ymax")
     if kind == "rectangle":
-        return ok.select("line_id", "xmin", "ymin", "xmax", "ymax")
-    return ok.select("line_id", "rings").withColumns(polygon_columns(F.col("rings")))
+        return ok.select("line_id", *box)
+    return ok.select("line_id", F.col("parts").alias("rings"), *box).withColumn("area", F.expr(geo.polygon_area_sql("rings")))
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
+    """The invalid lines and why they are."""
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "format", "kind", "reason")

@@ -1,8 +1,8 @@
-"""Writers: GeoJSON point lines and headerless hot-spot CSV."""
+"""Writers: GeoJSON lines and headerless hot-spot CSV."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOTSPOT_SCHEMA = "cell_lat bigint, cell_lon bigint, time_step bigint, z_score double"
@@ -23,6 +23,18 @@ def write_points_geojson(df: DataFrame, path: str) -> None:
     ).write.text(path)
 
 
+def shape_geojson() -> Column:
+    """GeoJSON text of a parsed line: its point, its rectangle or its polygon with all rings."""
+    corners = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax"), ("xmin", "ymin")]
+    rings = F.when(F.col("kind") == "rectangle", F.array(F.array(*[F.array(*c) for c in corners]))).otherwise(
+        F.transform("parts", lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"])))
+    )
+    point = F.to_json(F.struct(F.lit("Point").alias("type"), F.array("xmin", "ymin").alias("coordinates")))
+    return F.when(F.col("kind") == "point", point).otherwise(
+        F.to_json(F.struct(F.lit("Polygon").alias("type"), rings.alias("coordinates")))
+    )
+
+
 def write_hotspots_csv(top: DataFrame, path: str) -> DataFrame:
     """Write ranked hot spots as one headerless CSV file, best first; return them read back.
 

@@ -1,6 +1,7 @@
 """Geometry text readers and the ride CSV parser on made-up odd lines."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,44 +47,44 @@ LINES = [
 @pytest.fixture(scope="module")
 def parsed(spark):
     df = spark.createDataFrame(LINES, "line_id long, format string, kind string, field_offset int, line string")
-    return {r.line_id: r for r in ij.parse_all_shapes(df).collect()}
+    return {r.line_id: r for r in sh.parse_lines(df).collect()}
 
 
 def test_delimited_points(parsed):
-    assert (parsed[1].pt.x, parsed[1].pt.y) == (1.5, -20.0)
-    assert (parsed[2].pt.x, parsed[2].pt.y) == (3.25, 4.0)
+    assert (parsed[1].xmin, parsed[1].ymin) == (1.5, -20.0)
+    assert (parsed[2].xmin, parsed[2].ymin) == (3.25, 4.0)
     assert parsed[3].reason and parsed[4].reason
-    assert str(parsed[5].pt.x) == "0.0"
+    assert str(parsed[5].xmin) == "0.0"
 
 
 def test_delimited_rectangles_and_polygons(parsed):
-    r = parsed[6].rc
+    r = parsed[6]
     assert (r.xmin, r.ymin, r.xmax, r.ymax) == (1.0, 2.0, 3.0, 4.0)
-    assert parsed[7].reason is None and parsed[7].rc.xmax == 0.0
+    assert parsed[7].reason is None and parsed[7].xmax == 0.0
     assert parsed[8].reason
-    assert parsed[9].reason is None and len(parsed[9].pg.rings[0]) == 5
+    assert parsed[9].reason is None and len(parsed[9].parts[0]) == 5
     assert parsed[10].reason and parsed[11].reason
 
 
 def test_geojson(parsed):
-    assert (parsed[12].pt.x, parsed[12].pt.y) == (1.0, 2.0)
+    assert (parsed[12].xmin, parsed[12].ymin) == (1.0, 2.0)
     assert parsed[13].reason
-    r = parsed[14].rc
+    r = parsed[14]
     assert (r.xmin, r.ymin, r.xmax, r.ymax) == (-3.0, -5.0, 2.0, 4.0)
-    assert parsed[15].reason is None and len(parsed[15].pg.rings) == 2
+    assert parsed[15].reason is None and len(parsed[15].parts) == 2
     assert parsed[16].reason and parsed[17].reason
-    m = parsed[26].rc
+    m = parsed[26]
     assert (m.xmin, m.ymin, m.xmax, m.ymax) == (0.0, 0.0, 6.0, 7.0)
 
 
 def test_wkt(parsed):
-    assert (parsed[18].pt.x, parsed[18].pt.y) == (1.0, 2.0)
-    assert (parsed[19].pt.x, parsed[19].pt.y) == (5.0, 6.0)
-    r = parsed[20].rc
+    assert (parsed[18].xmin, parsed[18].ymin) == (1.0, 2.0)
+    assert (parsed[19].xmin, parsed[19].ymin) == (5.0, 6.0)
+    r = parsed[20]
     assert (r.xmin, r.ymin, r.xmax, r.ymax) == (-2.0, 3.0, 1.0, 8.0)
-    assert parsed[21].reason is None and len(parsed[21].pg.rings) == 2
+    assert parsed[21].reason is None and len(parsed[21].parts) == 2
     assert parsed[22].reason and parsed[23].reason and parsed[24].reason
-    assert parsed[25].rc.ymin == -2.0
+    assert parsed[25].ymin == -2.0
 
 
 def test_every_line_lands_once(parsed):
@@ -98,6 +99,43 @@ def test_polygon_areas(spark):
     assert areas == {9: 16.0, 15: 15.0, 21: 15.0}
 
 
+def test_files_are_converted_and_read_back(spark, tmp_path):
+    """Lines of every kind and format as files, with some that are broken."""
+    extra = [
+        (40, "csv", "point", 0, "1.1e-7,-179.98765432109876"), (41, "csv", "point", 0, "1,2\r"), (42, "csv", "point", 0, "1,2"),
+        (43, "csv", "circle", 0, "1,2,3"), (44, "xml", "point", 0, "<p/>"), (45, "csv", "point", 0, ""),
+    ]
+    files = {}
+    for _, fmt, kind, offset, line in LINES + extra + extra[2:3]:
+        files.setdefault((kind, fmt, offset), []).append(line)
+    folders = []
+    for i, (marks, lines) in enumerate(files.items()):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "part.txt").write_text("".join(f"{line}\n" for line in lines), newline="")
+        folders.append((str(tmp_path / str(i)), *marks))
+    output = str(tmp_path / "converted")
+    rows = ij.convert_shape_files(spark, folders, output).collect()
+    whole = spark.createDataFrame(LINES + extra, "line_id long, format string, kind string, field_offset int, line string")
+    want = {(r.kind, r.format, r.field_offset, r.line): r for r in sh.parse_lines(whole).collect()}
+    assert len([r for r in rows if r.line == "1,2"]) == 2
+    for row in rows:
+        read = want[row.kind, row.format, row.field_offset, row.line]
+        assert read.reason is None and row[4:8] == (read.xmin, read.ymin, read.xmax, read.ymax)
+        shape = json.loads(row.geojson)
+        if row.kind == "polygon":
+            assert shape["coordinates"] == [[[p.x, p.y] for p in ring] for ring in read.parts]
+        elif row.kind == "point":
+            assert shape == {"type": "Point", "coordinates": [read.xmin, read.ymin]}
+        else:
+            corners = shape["coordinates"][0]
+            assert corners[0] == corners[4] == [row.xmin, row.ymin] and corners[2] == [row.xmax, row.ymax]
+    written = spark.read.text(f"{output}/geojson").collect()
+    assert sorted(r[0] for r in written) == sorted(r.geojson for r in rows)
+    bad = {r.line: r.reason for r in spark.read.json(f"{output}/quarantine").collect()}
+    assert bad["1,2\r"] == "carriage return inside" and bad["1,2,3"] == bad["<p/>"] == "unknown kind or format" and bad[""]
+    assert len(rows) + spark.read.json(f"{output}/quarantine").count() == len(LINES + extra) + 1
+
+
 def test_ride_csv_lines(spark):
     # Made-up ride lines: header repeats, CR endings, empty and cut-off lines, NA and exponent coordinates.
     rows = [
@@ -144,8 +182,8 @@ def test_geojson_rejects_trailing_text_and_quoted_coordinates(spark):
         '{"type": "Point", "coordinates": "[1, 2]"}',
     ]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
-    rows = df.select("i", parse_geojson(F.col("line")).alias("g")).orderBy("i").collect()
-    assert [r.g.reason for r in rows] == [None] + ["invalid JSON geometry"] * 3
+    rows = parse_geojson(df, "line").orderBy("i").collect()
+    assert [r.reason for r in rows] == [None] + ["invalid JSON geometry"] * 3
 
 
 def test_ride_lines_lose_one_carriage_return_and_need_real_seconds(spark):
