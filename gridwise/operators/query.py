@@ -82,11 +82,17 @@ def distance_to(df: DataFrame, qx: float, qy: float) -> Column:
     return F.expr(geo.point_polygon_distance_sql(qx, qy, "rings"))
 
 
+def rounding_slack(decimals: int | None) -> float:
+    """How much farther a shape may be and still have the same rounded distance."""
+    return 0.0 if decimals is None else 2 * 10.0**-decimals
+
+
 def knn(
-    df: DataFrame, qx: float, qy: float, k: int, id_col: str, prefilter: Column | None = None
+    df: DataFrame, qx: float, qy: float, k: int, id_col: str, prefilter: Column | None = None, decimals: int | None = None
 ) -> DataFrame:
     """The ``k`` rows nearest ``(qx, qy)`` as ``(rank, id, distance)``, ties by id.
 
+    With ``decimals`` distances are rounded before they are compared.
     ``prefilter`` may discard rows that cannot be among the k nearest (for
     polygons, the box distance bounds the exact distance from below).
     """
@@ -94,13 +100,14 @@ def knn(
         raise ValueError("k must be at least 1")
     if prefilter is not None:
         df = df.where(prefilter)
-    scored = df.select(id_col, distance_to(df, qx, qy).alias("distance"))
+    distance = distance_to(df, qx, qy)
+    scored = df.select(id_col, (distance if decimals is None else F.round(distance, decimals)).alias("distance"))
     top = scored.orderBy("distance", id_col).limit(k)
     rank = F.row_number().over(Window.orderBy("distance", id_col)).cast("int")
     return top.select(rank.alias("rank"), id_col, "distance")
 
 
-def knn_polygons(df: DataFrame, qx: float, qy: float, k: int, id_col: str) -> DataFrame:
+def knn_polygons(df: DataFrame, qx: float, qy: float, k: int, id_col: str, decimals: int | None = None) -> DataFrame:
     """k nearest polygons with the exact test run only on promising rows.
 
     Take the k polygons nearest by the cheap box distance; the largest exact
@@ -113,9 +120,9 @@ def knn_polygons(df: DataFrame, qx: float, qy: float, k: int, id_col: str) -> Da
     exact_near = near_box.select(F.expr(geo.point_polygon_distance_sql(qx, qy, "rings")).alias("d"))
     radius = exact_near.agg(F.max("d").alias("radius"))
     candidates = df.select("*", box_d.alias("_bd")).crossJoin(F.broadcast(radius)).where(
-        F.col("_bd") <= F.col("radius")
+        F.col("_bd") <= F.col("radius") + rounding_slack(decimals)
     ).drop("_bd", "radius")
-    return knn(candidates, qx, qy, k, id_col)
+    return knn(candidates, qx, qy, k, id_col, decimals=decimals)
 
 
 def extent(df: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwise.operators.query import extent, knn, range_query
+from gridwise.operators.query import extent, kind_of, knn, knn_polygons, range_query, rounding_slack
 
 HILBERT_ORDER = 15
 HILBERT_SIDE = 1 << HILBERT_ORDER
@@ -362,14 +362,14 @@ def clustered_range(path: str, spark, window, predicate: str = "intersects") ->
     return range_query(data, window, predicate)
 
 
-def clustered_knn(path: str, spark, qx: float, qy: float, k: int, id_col: str) -> DataFrame:
-    """k nearest points from a clustered layout, reading only tiles that can hold one.
+def tiles_with_nearest(summary: DataFrame, qx: float, qy: float, k: int, slack: float = 0.0) -> list[int]:
+    """Ids of the tiles that can hold one of the ``k`` rows nearest to a point.
 
-    From the summary: sort tiles by the distance to their farthest corner and
-    add up rows until k are covered; that distance R bounds the k-th nearest
-    distance.  Only tiles whose box comes within R are read.
+    A tile's box encloses its shapes whole, also where they reach over into other tiles.
+    So no shape is nearer than the box, and none is farther than its farthest corner.
+    Tiles are taken in order of that corner until they hold k rows; others matter only
+    if their box comes within the last corner's distance.
     """
-    summary = spark.read.parquet(f"{path}/tiles").where(F.col("tile_id") != OVERFLOW_TILE)
     far = F.sqrt(
         F.greatest((F.col("xmin") - qx) ** 2, (F.col("xmax") - qx) ** 2)
         + F.greatest((F.col("ymin") - qy) ** 2, (F.col("ymax") - qy) ** 2)
@@ -377,14 +377,22 @@ def clustered_knn(path: str, spark, qx: float, qy: float, k: int, id_col: str) -
     dx = F.greatest(F.col("xmin") - qx, F.lit(qx) - F.col("xmax"), F.lit(0.0))
     dy = F.greatest(F.col("ymin") - qy, F.lit(qy) - F.col("ymax"), F.lit(0.0))
     near = F.sqrt(dx * dx + dy * dy)
-    rows = summary.select("tile_id", "n_rows", far.alias("far"), near.alias("near")).collect()
+    placed = summary.where(F.col("tile_id") != OVERFLOW_TILE)
+    rows = placed.select("tile_id", "n_rows", far.alias("far"), near.alias("near")).collect()
     rows.sort(key=lambda r: r["far"])
     covered, radius = 0, None
     for r in rows:
         covered += r["n_rows"]
         if covered >= k:
-            radius = r["far"]
+            radius = r["far"] + slack
             break
-    ids = [r["tile_id"] for r in rows if radius is None or r["near"] <= radius]
+    return [r["tile_id"] for r in rows if radius is None or r["near"] <= radius]
+
+
+def clustered_knn(path: str, spark, qx: float, qy: float, k: int, id_col: str, decimals: int | None = None) -> DataFrame:
+    """The k nearest points, boxes or polygons of a clustered layout, reading only tiles that can hold one."""
+    ids = tiles_with_nearest(spark.read.parquet(f"{path}/tiles"), qx, qy, k, rounding_slack(decimals))
     data = spark.read.parquet(f"{path}/data").where(F.col("tile_id").isin(ids))
-    return knn(data, qx, qy, k, id_col)
+    if kind_of(data) == "polygon":
+        return knn_polygons(data, qx, qy, k, id_col, decimals)
+    return knn(data, qx, qy, k, id_col, decimals=decimals)

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from gridwise.operators import tiled_join as tj
 from gridwise.operators import tiling as tl
 from gridwise.operators.query import extent
-from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir
+from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir, stored_once
 from gridwise.plans.zone_jobs import covering_pairs
-from gridwise.sources.tables import landmark_points, read_table, zip_boxes
+from gridwise.sources.tables import landmark_points, read_table, table_path, zip_boxes
 from gridwise.sources.zones import zones_table
 
 N_TILES = 100
 REBALANCE_PARTITIONS = 200
 WINDOW = (-90.01, 30.01, -80.01, 40.01)
 QUERY_POINT = (-84.01, 34.01)
+CITY_POINT = (-73.95, 40.75)
+DECIMALS = 9
+# Tiles of the box and zone layouts, whose tables do not grow with the rides.
+SHAPE_TILES = 16
 
 
 def tiling_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,9 +161,19 @@ def write_landmarks_clustered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clustered_landmarks(spark: SparkSession, folder: str) -> str:
-    out = new_job_dir(spark, "clustered_landmarks")
-    tl.write_clustered(read_table(spark, folder, "landmarks"), out)
-    return out
+    """The clustered copy of the landmarks, written when they are first asked for."""
+    build = lambda out: tl.write_clustered(read_table(spark, folder, "landmarks"), out)
+    return stored_once(spark, "clustered_landmarks", table_path(folder, "landmarks"), "tiles", build)
+
+
+def _clustered_boxes(spark: SparkSession, folder: str) -> str:
+    build = lambda out: tl.write_clustered(zip_boxes(spark, folder), out, SHAPE_TILES)
+    return stored_once(spark, "clustered_zip_boxes", table_path(folder, "zip_boxes"), "tiles", build)
+
+
+def _clustered_zones(spark: SparkSession, folder: str) -> str:
+    build = lambda out: tl.write_clustered(zones_table(spark, folder), out, SHAPE_TILES)
+    return stored_once(spark, "clustered_zones", table_path(folder, "zone_shapes"), "tiles", build)
 
 
 def range_points_clustered(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,10 +188,18 @@ def knn_clustered(spark: SparkSession, folder: str) -> DataFrame:
     return tl.clustered_knn(path, spark, *QUERY_POINT, 1000, "point_id")
 
 
+def knn_clustered_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 1000 postal boxes and the 100 zones nearest to a point each, from clustered copies."""
+    boxes = tl.clustered_knn(_clustered_boxes(spark, folder), spark, *QUERY_POINT, 1000, "zcta", DECIMALS)
+    zones = tl.clustered_knn(_clustered_zones(spark, folder), spark, *CITY_POINT, 100, "zone_id", DECIMALS)
+    return boxes.select(F.lit("box").alias("kind"), "rank", F.col("zcta").alias("id"), "distance").union(
+        zones.select(F.lit("zone"), "rank", F.col("zone_id").cast("string"), "distance")
+    )
+
+
 def range_rects_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """Postal boxes meeting the window, from a clustered copy of the boxes."""
-    path = new_job_dir(spark, "clustered_zip_boxes")
-    tl.write_clustered(zip_boxes(spark, folder), path)
+    path = _clustered_boxes(spark, folder)
     return tl.clustered_range(path, spark, WINDOW, "intersects").select(
         "zcta", "xmin", "ymin", "xmax", "ymax"
     )

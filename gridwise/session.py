@@ -13,6 +13,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,29 @@ def source_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/gridwise/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
+def stored_once(spark: SparkSession, name: str, source: str, last: str, build: Callable[[str], object]) -> str:
+    """The folder that ``build`` filled for the present files under ``source``.
+
+    It is built on the first call only, and anew when a file of the source has changed.
+    ``last`` is the table in it that ``build`` writes last; a folder without it was left
+    by a run that failed and is not used.
+    """
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    listed, files = path.getFileSystem(conf).listFiles(path, True), []
+    while listed.hasNext():
+        file = listed.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    base = source_dir(spark, name, repr(sorted(files)))
+    marks = jvm.org.apache.hadoop.fs.Path(f"{base}/*/{last}/_SUCCESS")
+    done = marks.getFileSystem(conf).globStatus(marks)
+    if done:
+        return done[0].getPath().getParent().getParent().toString()
+    out = f"{base}/{uuid.uuid4().hex}"
+    build(out)
+    return out
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds no more than ``max_rows`` rows.
 

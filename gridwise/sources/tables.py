@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from gridwise.functions.numbers import no_negative_zero
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` of ``folder`` is stored."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def landmark_points(
