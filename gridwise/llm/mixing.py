@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gridwise.session import BROADCAST_MAX_ROWS, has_at_most
+
 WORD = r"[^\x20\x09-\x0D]+"
 UP_TO_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
@@ -117,6 +119,9 @@ def mix_sources(
         .when(F.col("draw") == F.col("cut"), F.floor(F.col("size") * F.col("part") + 1e-6))
         .otherwise(0)
     )
+    # One row per source: small enough for every task, unless there are very many sources.
+    if has_at_most(plan, BROADCAST_MAX_ROWS // 16):
+        plan = F.broadcast(plan)
     return sized.alias("r").join(plan.alias("b"), same).select(
         "record", "size", "source_size", "target",
         (F.col("epochs") * F.col("size") + again).cast("long").alias("taken"),

@@ -43,10 +43,12 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int, keep_ids: bool
+) -> Iterator[pa.RecordBatch]:
     encoding = encoder(path)
     for batch in batches:
-        owner, piece, starts, lengths, checks = [], [], [], [], []
+        owner, piece, starts, lengths, checks, kept = [], [], [], [], [], []
         for i, text in enumerate(batch["text"]):
             ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
@@ -56,22 +58,28 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity:
                 starts.append(start)
                 lengths.append(end - start)
                 checks.append(zlib.crc32(ids[start:end]))
-        yield pa.RecordBatch.from_arrays(
-            [batch["key"].take(pa.array(owner, pa.int64())), pa.array(piece, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(checks, pa.int64())],
-            ["key", "piece", "start", "length", "ids_crc32"],
-        )
-
-
-def cut_pieces(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+                if keep_ids:
+                    kept.append(ids[start:end].astype(np.int32))
+        columns = {
+            "key": batch["key"].take(pa.array(owner, pa.int64())), "piece": pa.array(piece, pa.int32()),
+            "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(checks, pa.int64()),
+        }
+        if keep_ids:
+            columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def cut_pieces(
+    df: DataFrame, key: str, text: str, tokenizer: str, end_id: int, capacity: int, keep_ids: bool = False
+) -> DataFrame:
     """Tokenize every text, add ``end_id`` and cut it into pieces that fit a sequence.
 
     Only the first piece of a text may be shorter than ``capacity``.
     """
     given = df.selectExpr(f"`{key}` as key", f"`{text}` as text")
     kind = given.schema["key"].dataType.simpleString()
-    return given.mapInArrow(
-        lambda b: _pieces(b, tokenizer, end_id, capacity), f"key {kind}, piece int, start long, length long, ids_crc32 long"
-    )
+    schema = f"key {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    return given.mapInArrow(lambda b: _pieces(b, tokenizer, end_id, capacity, keep_ids), schema)
 
 
 def _by_size(frames: Iterator[pd.DataFrame]) -> tuple[list, list]:
@@ -135,18 +143,19 @@ def pack(documents: list, gaps: list, capacity: int) -> list:
 
 def pack_documents(
     df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-    end_id: int = 2, capacity: int = 1024, sweeps: int = 4,
+    end_id: int = 2, capacity: int = 1024, sweeps: int = 4, keep_ids: bool = False,
 ) -> DataFrame:
     """Pack all texts into as few sequences of at most ``capacity`` tokens as it can.
 
     Returns one row per piece: ``key``, ``piece`` (from 0), ``start`` (the text's
     tokens before it), ``length``, ``ids_crc32`` (of its ids as little-endian
-    32-bit numbers), ``sequence_id`` and ``offset``, its place in the sequence.
+    32-bit numbers), ``sequence_id`` and ``offset``, its place in the sequence.  With
+    ``keep_ids`` the ids themselves come too, as ``ids``.
     A null or empty text is its end token alone.  Repeated rows are packed as
     often as they come.  ``tokenizer`` is a JSON vocabulary of the tokenizers
     library that every executor can open.
     """
-    pieces = cut_pieces(df, key, text, tokenizer, end_id, capacity).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    pieces = cut_pieces(df, key, text, tokenizer, end_id, capacity, keep_ids).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     # Pieces above half the capacity can't share a sequence: each opens its own.
     large = F.col("length") * 2 > capacity
     state = pieces.where(F.col("length") < capacity).select(
@@ -166,16 +175,14 @@ def pack_documents(
     done = []
     for _ in range(sweeps):
         rows, = state.agg(F.count("*")).first()
-        if rows <= AT_ONCE:
-            break
         state = (
-            state.repartitionByRange(-(-rows // AT_ONCE), "size", F.xxhash64("row"))
+            state.repartitionByRange(max(1, -(-rows // AT_ONCE)), "size", F.xxhash64("row"))
             .mapInPandas(swept, STATE).checkpoint()
         )
         done.append(state.where(F.col("kind") == PLACED))
         state = state.where(F.col("kind") != PLACED)
         placed, = done[-1].agg(F.count("*")).first()
-        if placed * 20 < rows:
+        if placed * 20 <= rows:
             break
     rows, = state.agg(F.count("*")).first()
     done.append(state.repartition(max(1, -(-rows // AT_ONCE)), "row").mapInPandas(packed, STATE))
@@ -183,6 +190,6 @@ def pack_documents(
     for more in done[1:]:
         places = places.union(more)
     return pieces.join(places.select("row", "sequence_id", "offset"), "row", "left").select(
-        "key", "piece", "start", "length", "ids_crc32",
+        "key", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids,
         F.coalesce("sequence_id", "row").alias("sequence_id"), F.coalesce("offset", F.lit(0)).cast("long").alias("offset"),
     )
