@@ -5,7 +5,9 @@ as Parquet under the session's checkpoint folder and reads it again, so a lost
 executor costs one stage at most.
 
 The documents have the columns ``doc_id`` (unique), ``text``, ``lang`` and
-``source``, and may have more.
+``source``, and may have more.  Null and empty texts are in no language and go in the
+first stage.  Null sources are mixed as one source, rows that repeat are compared like
+others, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -65,10 +67,16 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1024."""
+    """Pack the documents' tokens into sequences of 1024.
+
+    Returns the token ids of every piece with its place.  ``copy`` tells apart the rows
+    that repeat a document; all pieces of one row share it.
+    """
     checkpoint_root(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, tokenizer).withColumnRenamed("key", "doc_id")
+    rows = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("row"), "text")
+    packed = pack_documents(rows, tokenizer, key="row", keep_ids=True)
+    return packed.select("key.doc_id", "key.copy", *packed.columns[1:])
 
 
 STAGES = [
