@@ -7,7 +7,7 @@ plain columns reach the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwise.functions.numbers import no_negative_zero
@@ -56,21 +56,32 @@ def zip_boxes(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     return normalise_box(zb.dropDuplicates(["zcta"]))
 
 
+def arrival() -> list[Column]:
+    """The order in which copies of a ride count: by arrival, pickup time and position, nulls last."""
+    columns = [F.col("received_at"), F.col("pickup_at")]
+    for c in ("pickup_lon", "pickup_lat"):
+        columns += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
+    return columns
+
+
 def unique_rides(
     spark: SparkSession, folder: str, *columns: str, where=None
 ) -> DataFrame:
     """One row per ride_id of ``cab_rides``, with ``columns`` beside it.
 
     Rows sharing a ride_id are copies of one ride.  Of those that pass ``where``
-    the one received first counts, as it does in a stream.  The filter is applied
+    the one received first counts, ties by :func:`arrival`, as it does in a stream.
+    The filter is applied
     before the shuffle on ride_id, so it reaches the scan and shrinks what is
     shuffled.
     """
     rides = read_table(spark, folder, "cab_rides")
     if where is not None:
         rides = rides.where(where)
-    first = [F.min_by(c, "received_at").alias(c) for c in columns]
-    return rides.groupBy("ride_id").agg(*first) if first else rides.select("ride_id").distinct()
+    if not columns:
+        return rides.select("ride_id").distinct()
+    copies = F.struct(F.struct(*arrival()).alias("arrival"), F.struct(*columns).alias("kept"))
+    return rides.groupBy("ride_id").agg(F.min(copies).alias("first")).select("ride_id", "first.kept.*")
 
 
 def first_received_rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +90,7 @@ def first_received_rides(spark: SparkSession, folder: str) -> DataFrame:
     Rows received together are ordered by pickup time, then position, nulls last.
     Filter the result, not the table: a later row never stands in for the first.
     """
-    order = ["received_at", "pickup_at", F.col("pickup_lon").isNull().alias("no_lon"), "pickup_lon",
-             F.col("pickup_lat").isNull().alias("no_lat"), "pickup_lat"]
-    first = read_table(spark, folder, "cab_rides").groupBy("ride_id").agg(F.min(F.struct(*order)).alias("first"))
+    first = read_table(spark, folder, "cab_rides").groupBy("ride_id").agg(F.min(F.struct(*arrival())).alias("first"))
     return first.select("ride_id", "first.pickup_at", "first.pickup_lon", "first.pickup_lat")
 
 
