@@ -201,11 +201,11 @@ def all_cells(spark, cube: Cube) -> DataFrame:
     )
 
 
-def block_weight(cube: Cube) -> Column:
-    """Number of cube cells in a cell's 3x3x3 block, clipped at the cube's faces."""
+def block_weight(cube: Cube, radius: Column | int = 1) -> Column:
+    """Number of cube cells within ``radius`` on every axis, clipped at the cube's faces."""
 
     def width(c: str, n: int) -> Column:
-        return F.least(F.col(c) + 1, F.lit(n - 1)) - F.greatest(F.col(c) - 1, F.lit(0)) + 1
+        return F.least(F.col(c) + radius, F.lit(n - 1)) - F.greatest(F.col(c) - radius, F.lit(0)) + 1
 
     return (
         width("cx", cube.n_x) * width("cy", cube.n_y) * width("time_step", cube.n_steps)
