@@ -103,21 +103,19 @@ def equal_grid_tiles(ext: DataFrame, n_tiles: int) -> DataFrame:
     )
 
 
-def hilbert_key(x: Column, y: Column, ext: dict[str, Column]) -> Column:
-    """Position of ``(x, y)`` on a 32768 by 32768 Hilbert curve over the extent.
+def grid_cell(v: Column, lo: Column, hi: Column) -> Column:
+    """Curve grid cell 0..32767 of a coordinate between ``lo`` and ``hi`` (0 when they are equal)."""
+    return F.when(hi == lo, F.lit(0)).otherwise(((v - lo) * (HILBERT_SIDE - 1) / (hi - lo)).cast("long"))
 
-    The point is first scaled to grid cells 0..32767 per axis (0 when the
-    extent has no width); the curve index is then built level by level.
-    """
-    n = HILBERT_SIDE
 
-    def cell(v: Column, lo: Column, hi: Column) -> Column:
-        span = hi - lo
-        return F.when(span == 0, F.lit(0)).otherwise(
-            ((v - lo) * (n - 1) / span).cast("long")
-        )
+def hilbert_key(x: Column, y: Column, ext: dict[str, Column]) -> Column:
+    """Position of ``(x, y)`` on a 32768 by 32768 Hilbert curve over the extent."""
+    return curve_position(grid_cell(x, ext["xmin"], ext["xmax"]), grid_cell(y, ext["ymin"], ext["ymax"]))
+
 
-    gx, gy = cell(x, ext["xmin"], ext["xmax"]), cell(y, ext["ymin"], ext["ymax"])
+def curve_position(gx: Column, gy: Column) -> Column:
+    """Hilbert curve index of a grid cell, built level by level."""
+    n = HILBERT_SIDE
     levels = F.array(*[F.lit(1 << k).cast("long") for k in range(HILBERT_ORDER - 1, -1, -1)])
     start = F.struct(gx.alias("x"), gy.alias("y"), F.lit(0).cast("long").alias("h"))
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gridwise.operators import tiled_join as tj
 from gridwise.operators import tiling as tl
+from gridwise.operators.curve import key_ranges, points_in_blocks, window_blocks
 from gridwise.operators.query import extent
 from gridwise.session import BROADCAST_MAX_ROWS, has_at_most, new_job_dir, stored_once
+from gridwise.plans.join_jobs import box_point_pairs
 from gridwise.plans.zone_jobs import covering_pairs
 from gridwise.sources.tables import landmark_points, read_table, table_path, zip_boxes
 from gridwise.sources.zones import zones_table
@@ -42,6 +44,27 @@ def hilbert_key(spark: SparkSession, folder: str) -> DataFrame:
     return tl.with_hilbert_key(landmark_points(spark, folder)).select("point_id", "hkey")
 
 
+def curve_range_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Every postal box as ranges of the Hilbert key, and how many landmarks they read in vain.
+
+    The ranges are written to ``<job dir>/ranges``.
+    """
+    boxes, points = zip_boxes(spark, folder), landmark_points(spark, folder)
+    out, ext = new_job_dir(spark, "curve_range_workload"), extent(points)
+    window_blocks(boxes, "zcta", ext).write.parquet(f"{out}/blocks")
+    blocks = spark.read.parquet(f"{out}/blocks")
+    key_ranges(blocks, "zcta").write.parquet(f"{out}/ranges")
+    found = [
+        spark.read.parquet(f"{out}/ranges").groupBy("zcta").agg(F.count("*").alias("n_ranges")),
+        points_in_blocks(blocks, "zcta", tl.with_hilbert_key(points, ext)),
+        box_point_pairs(spark, folder).groupBy("zcta").agg(F.count("*").alias("n_points")),
+    ]
+    counted = boxes.select("zcta")
+    for counts in found:
+        counted = counted.join(counts, "zcta", "left")
+    return counted.na.fill(0)
+
+
 def _sampled_tiles(spark: SparkSession, folder: str, build) -> DataFrame:
     """Tiles that ``build`` makes of the sample; one tile over all points without a sample."""
     pts = landmark_points(spark, folder)

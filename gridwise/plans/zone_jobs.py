@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridwise.functions import geometry as geo
 from gridwise.functions.numbers import no_negative_zero
+from gridwise.operators.distinct import distinct_matches
 from gridwise.operators.join import grid_join
 from gridwise.operators.overlay import overlay_areas
 from gridwise.operators.union import polygon_union as _polygon_union
@@ -65,10 +66,22 @@ def covering_pairs(cands: DataFrame) -> DataFrame:
 
 def join_polygon_contains_polygon(spark: SparkSession, folder: str) -> DataFrame:
     """(window, object) zone pairs where the window covers the object exactly."""
-    zones = zones_table(spark, folder).select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
-    windows = zones.withColumnsRenamed({"zone_id": "window_zone_id", "rings": "window_rings"})
-    objects = zones.withColumnsRenamed({"zone_id": "object_zone_id", "rings": "object_rings"})
-    return polygon_contains_pairs(windows, objects).select("window_zone_id", "object_zone_id")
+    return _covering_zones(zones_table(spark, folder)).withColumnsRenamed(
+        {"window_id": "window_zone_id", "object_id": "object_zone_id"}
+    )
+
+
+def _covering_zones(zones: DataFrame) -> DataFrame:
+    """``(window_id, object_id)`` of the zones that cover each other or themselves."""
+    zones = zones.select("zone_id", "rings", "xmin", "ymin", "xmax", "ymax")
+    windows = zones.withColumnsRenamed({"zone_id": "window_id", "rings": "window_rings"})
+    objects = zones.withColumnsRenamed({"zone_id": "object_id", "rings": "object_rings"})
+    return polygon_contains_pairs(windows, objects).select("window_id", "object_id")
+
+
+def distinct_zone_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone shapes inside each zone shape, equal shapes merged on both sides."""
+    return distinct_matches(zones_table(spark, folder), "zone_id", _covering_zones)
 
 
 def polygon_union(spark: SparkSession, folder: str) -> DataFrame:
