@@ -10,6 +10,7 @@ members without that field are read through.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -34,6 +35,8 @@ from pyspark.sql.datasource import (
 SCHEMA = "type string, record_id string, target_uri string, headers map<string,string>, payload binary"
 HEADER_OF = {"type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI"}
 HTTP_OK = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+# The profile that WARC 1.1 names for a revisit whose payload has the digest of an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PEEK = 4096
 FILES_BYTES = 64 << 20
 
@@ -94,6 +97,11 @@ def read_records(stream, wanted, payloads: bool) -> Iterator[tuple[dict[str, str
             yield headers, (block.partition(b"\r\n\r\n")[2] if http else block) if payloads else None
 
 
+def arrow_uri(path: str) -> str:
+    """The path as Arrow's file systems name it: Spark's ``s3a`` and ``s3n`` are plain ``s3`` there."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 class FileGroup(InputPartition):
     def __init__(self, files: list[str]):
         self.files = files
@@ -117,7 +125,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self):
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(arrow_uri(self.path))
         found = store.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
         found = sorted((f.path, f.size) for f in found if f.base_name.endswith(".warc.gz") and f.base_name[0] not in "._")
         groups, held = [[]], 0
@@ -136,7 +144,7 @@ class WarcReader(DataSourceReader):
         )
 
     def read(self, partition):
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = fs.FileSystem.from_uri(arrow_uri(self.path))
         for path in partition.files:
             with store.open_input_file(path) as stream:
                 for headers, payload in read_records(stream, self.wanted, "payload" in self.columns):
@@ -156,7 +164,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(arrow_uri(self.path))
         store.create_dir(root, recursive=True)
         path = f"{root}/.{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(path, compression=None) as out:
@@ -166,13 +174,13 @@ class WarcWriter(DataSourceArrowWriter):
         return WrittenFile(path)
 
     def commit(self, messages):
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = fs.FileSystem.from_uri(arrow_uri(self.path))
         for i, m in enumerate(m for m in messages if m is not None):
             folder, _, name = m.path.rpartition("/")
             store.move(m.path, f"{folder}/part-{i:06d}-{name[1:]}")
 
     def abort(self, messages):
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = fs.FileSystem.from_uri(arrow_uri(self.path))
         for m in messages:
             if m is not None:
                 store.delete_file(m.path)
@@ -228,9 +236,10 @@ def write_pages(
         F.lit("WARC-Type"), F.when(revisit, "revisit").otherwise("response"),
         F.lit("WARC-Record-ID"), F.coalesce(name("key"), F.lit("<urn:x-page:>")),
         F.lit("WARC-Target-URI"), F.col("url"),
-        F.lit("WARC-Date"), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit("WARC-Date"), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("WARC-Payload-Digest"), F.concat(F.lit("sha256:"), F.col("digest")),
         F.lit("WARC-Refers-To"), F.when(revisit, name("first")),
+        F.lit("WARC-Profile"), F.when(revisit, F.lit(SAME_PAYLOAD)),
         F.lit("X-Payload-Length"), F.col("size").cast("string"),
         F.lit("Content-Type"), F.when(~revisit, "application/http; msgtype=response"),
     )

@@ -1,5 +1,6 @@
 """WARC round trips and exact vector search, on small rows made up for the tests."""
 
+import datetime as dt
 import hashlib
 
 import numpy as np
@@ -29,6 +30,25 @@ def test_pages_come_back_whole(spark, archive):
     assert rows["<urn:x-page:5>"].headers["WARC-Refers-To"] == "<urn:x-page:2>"
 
 
+def test_dates_are_in_utc_and_revisits_name_their_profile(spark, tmp_path):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_pages(spark.createDataFrame(PAGES, "page_id long, url string, html string"), str(tmp_path))
+        rows = spark.read.format("warc").load(str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    now = dt.datetime.now(dt.timezone.utc)
+    for row in rows:
+        assert abs(now - dt.datetime.fromisoformat(row.headers["WARC-Date"])) < dt.timedelta(minutes=5)
+        assert row.headers.get("WARC-Profile", "").endswith("identical-payload-digest") == (row.type == "revisit")
+
+
+def test_paths_of_object_stores():
+    assert warc.arrow_uri("s3a://bucket/pages") == warc.arrow_uri("s3n://bucket/pages") == "s3://bucket/pages"
+    assert warc.arrow_uri("/pages/s3a://x") == "/pages/s3a://x"
+
+
 def test_filters_and_columns_are_pushed_down(spark, archive):
     records = spark.read.format("warc").load(archive)
     assert [r.record_id for r in records.where("type = 'revisit'").collect()] == ["<urn:x-page:5>"]
