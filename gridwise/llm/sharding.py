@@ -1,7 +1,7 @@
 """Random shards of a table by a two-pass external shuffle.
 
 The first pass scatters records over buckets that fit in one task's memory, by
-a seeded hash of their key.  The second pass takes one bucket at a time,
+a seeded hash of their key and text.  The second pass takes one bucket at a time,
 permutes it with a Fisher-Yates shuffle and writes it.  Buckets laid end to
 end are one random order of the whole table; equal stretches of that order are
 the shards.  Only DataFrame functions run on the data.
@@ -33,7 +33,8 @@ def write_shuffled_shards(
     shard, gapless from 0) and ``record``, a struct of the input's columns, so
     no column name can clash.  Shard sizes differ by one row at most.  Records
     with a null key or text, and repeated rows, are kept like any others; an
-    empty table gives an empty result.  ``bucket_bytes`` is the text that one
+    empty table gives an empty result.  Rows that share a key spread over all buckets,
+    unless their texts are equal too.  ``bucket_bytes`` is the text that one
     task holds at a time; a single longer text makes a larger bucket.
     """
     total, size = df.agg(
@@ -41,7 +42,7 @@ def write_shuffled_shards(
     ).first()
     buckets = min(MAX_BUCKETS, max(1, -(-(size + 64 * total) // bucket_bytes)))
     keyed = df.select(
-        F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).cast("int").alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(buckets)).cast("int").alias("bucket"),
         F.struct(F.col(key).alias("key"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record")).alias("item"),
     )
     in_order = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
