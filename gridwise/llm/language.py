@@ -36,11 +36,12 @@ def summed(weights: np.ndarray, words: Spellings) -> np.ndarray:
     return np.add.reduceat(runs, words.starts) + weights[words.whole]
 
 
-def probabilities(scores: np.ndarray, used: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def probabilities(scores: np.ndarray, used: np.ndarray, transitions: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
     """Forward-backward: probability of each label at each step of many chains.
 
     ``scores`` is chains x steps x labels; steps where ``used`` is false are
-    passed over.
+    passed over.  The expected number of each pair of neighbouring labels is added to
+    ``pairs``, if given, which needs chains without such steps.
     """
     emit = np.exp(scores - scores.max(axis=2, keepdims=True))
     move = np.exp(transitions - transitions.max())
@@ -54,7 +55,11 @@ def probabilities(scores: np.ndarray, used: np.ndarray, transitions: np.ndarray)
     state = np.ones((chains, labels), emit.dtype)
     for t in range(steps - 1, -1, -1):
         before[:, t] *= state
-        new = (emit[:, t] * state) @ move.T
+        after = emit[:, t] * state
+        if pairs is not None and t:
+            joint = before[:, t - 1, :, None] * move * after[:, None, :]
+            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        new = after @ move.T
         state = np.where(used[:, t, None], new / new.sum(axis=1, keepdims=True), state)
     return before / before.sum(axis=2, keepdims=True)
 
@@ -99,7 +104,9 @@ def fit(passages: list[tuple[str, str]], steps: int = 40, chains: int = 1500, le
     spellings: dict[str, int] = {}
     texts = []
     for text, lang in passages:
-        words = text.split()[1:-1]
+        # The ends of a passage may be cut words; a text without spaces has nothing else.
+        words = text.split()
+        words = words[1:-1] or words
         if words:
             texts.append((np.array([spellings.setdefault(w, len(spellings)) for w in words]), languages.index(lang)))
     count = len(languages)
@@ -118,12 +125,14 @@ def fit(passages: list[tuple[str, str]], steps: int = 40, chains: int = 1500, le
     spelt = spell(list(spellings), BITS)
     owners = spelt.owners()
     truth = np.eye(count, dtype=np.float32)[gold]
-    steps_seen = np.einsum("cti,ctj->ij", truth[:, :-1], truth[:, 1:])
-    model.transitions = np.log((steps_seen + 1) / (steps_seen + 1).sum(axis=1, keepdims=True)).astype(np.float32)
+    pairs_seen = np.einsum("cti,ctj->ij", truth[:, :-1], truth[:, 1:])
+    # Training starts from how often languages follow each other.
+    model.transitions = np.log((pairs_seen + 1) / (pairs_seen + 1).sum(axis=1, keepdims=True)).astype(np.float32)
     used = np.ones((chains, length), bool)
-    square = np.full(model.weights.shape, 1e-8, np.float32)
+    square, pair_square = np.full(model.weights.shape, 1e-8, np.float32), np.full((count, count), 1e-8, np.float32)
     for _ in range(steps):
-        off = probabilities(summed(model.weights, spelt)[words], used, model.transitions) - truth
+        pairs = np.zeros((count, count), np.float32)
+        off = probabilities(summed(model.weights, spelt)[words], used, model.transitions, pairs) - truth
         by_word = np.stack([np.bincount(words.ravel(), off[:, :, k].ravel(), len(spellings)) for k in range(count)], axis=1)
         slope = np.stack([np.bincount(spelt.whole, by_word[:, k], len(square)) for k in range(count)], axis=1)
         for n in range(spelt.runs.shape[1]):
@@ -133,6 +142,9 @@ def fit(passages: list[tuple[str, str]], steps: int = 40, chains: int = 1500, le
         slope = (slope / chains + 1e-5 * model.weights).astype(np.float32)
         square += slope**2
         model.weights -= 0.1 * slope / np.sqrt(square)
+        pair_slope = (pairs - pairs_seen) / chains + 1e-5 * model.transitions
+        pair_square += pair_slope**2
+        model.transitions -= 0.1 * pair_slope / np.sqrt(pair_square)
     return model
 
 

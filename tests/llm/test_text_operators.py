@@ -316,3 +316,36 @@ def test_toxicity_of_held_out_texts(spark, odd):
     found = toxicity.score_toxicity(df.where("doc_id >= 300"), model).collect()
     assert np.mean([(r.score >= 0.7) == (r.record.toxic == 1) for r in found]) >= 0.95
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
+
+
+def test_rows_of_one_key_spread_over_the_buckets(spark, tmp_path):
+    """A third of the rows share a key; a bucket's rows are neighbours in the shards."""
+    rows = [(1 if i % 3 == 0 else 1000 + i, f"made-up text {i} " * 4) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = sharding.write_shuffled_shards(df, str(tmp_path / "shards"), shards=4, bucket_bytes=2000).collect()
+    assert sorted(r.record.text for r in placed) == sorted(t for _, t in rows)
+    per_shard = [sum(r.shard == s and r.record.doc_id == 1 for r in placed) for s in range(4)]
+    assert min(per_shard) > 25
+
+
+def test_words_of_two_languages_take_that_of_their_neighbours():
+    """Invented words: "omo" is as common in one language as in the other."""
+    draw = np.random.default_rng(1)
+    lexicon = {"one": ["kala", "kilu", "kesa", "omo"], "two": ["brund", "strov", "grelt", "omo"]}
+    passages = [(" ".join(draw.choice(lexicon[lang], 40)), lang) for lang in lexicon for _ in range(30)]
+    model = language.fit(passages)
+    text = "kala kesa omo kilu kala brund strov omo grelt brund".split()
+
+    def labels(transitions):
+        scores = model.scores(text)[None, :, :-1]
+        return language.probabilities(scores, np.ones((1, len(text)), bool), transitions)[0].argmax(axis=1).tolist()
+
+    assert labels(model.transitions) == [0] * 5 + [1] * 5
+    assert labels(np.zeros_like(model.transitions)) != [0] * 5 + [1] * 5
+
+
+def test_a_language_without_spaces_is_learned():
+    """Invented texts: one language writes no spaces."""
+    model = language.fit([("kalakilukesa", "joined")] * 20 + [("brund strov grelt brund", "spaced")] * 20)
+    assert model.languages == ["joined", "spaced"]
+    assert model.scores(["kalakilukesa"])[0, :2].argmax() == 0
