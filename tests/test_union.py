@@ -74,3 +74,19 @@ def test_shared_boundaries(spark):
     got = {(r.id_a, r.id_b): round(r.shared_length, 9)
            for r in shared_boundaries(polys_df(spark, shapes), "pid").collect()}
     assert got == {(0, 1): 1.0, (1, 2): 0.5}
+
+
+def test_rings_that_cross_and_slanted_edges_that_cross_often(spark):
+    # Made-up faulty shapes: a bow tie, and a hole that reaches out of its shell.
+    tie = [[(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]]
+    bitten = [sq(10, 0, 14, 4), sq(13, 1, 15, 2)]
+    assert union_of(spark, [tie, bitten]) == [(1.0, 0), (1.0, 0), (15.0, 0)]
+    assert union_of(spark, [bitten, [sq(13.5, 0, 16, 4)]]) == [(23.5, 1)]
+    # Thin triangles around one centre: their many crossings don't fall on the fixed precision.
+    draw = random.Random(11)
+    spikes = []
+    for _ in range(60):
+        x, y, u, v = (round(draw.uniform(-1, 1), 6) for _ in range(4))
+        spikes.append([[(x, y), (-x, -y), (u, v), (x, y)]])
+    (got,) = union_of(spark, spikes)
+    assert 1 < got[0] < 4
