@@ -158,20 +158,27 @@ def join_over_tilings(spark: SparkSession, folder: str) -> DataFrame:
             zones.select("zone_id", F.col("rings").alias("object_rings"), *tj.BOX), "zone_id",
         ),
     }
+    cores = spark.sparkContext.defaultParallelism
     for join_name, (windows, objects, id_col) in joins.items():
+        repeated = objects.groupBy(id_col).count().where("count > 1").select(id_col, F.lit(True).alias("repeated"))
+        marked = objects.join(repeated, id_col, "left").fillna(False, ["repeated"])
+        tj.in_blocks(tj.with_centres(marked)).write.parquet(f"{base}/objects/{join_name}")
+        objects = spark.read.parquet(f"{base}/objects/{join_name}")
         for tiling in tj.TILINGS:
             part = f"join_name={join_name}/tiling={tiling}"
-            tj.place(tj.with_centres(objects), tiling, id_col, N_TILES).write.parquet(f"{base}/placed/{part}")
+            tj.place(objects, tiling, id_col, N_TILES).write.parquet(f"{base}/placed/{part}")
             placed = spark.read.parquet(f"{base}/placed/{part}")
             tiles = tj.tile_boxes(placed)
             tj.windows_in_tiles(windows.select("window_id", *tj.BOX), tiles).write.parquet(f"{base}/dealt/{part}")
             dealt = spark.read.parquet(f"{base}/dealt/{part}")
             held = dealt.groupBy("tile_id").agg(F.count("*").alias("n_windows"))
             tiles.join(held, "tile_id", "left").fillna(0, ["n_windows"]).write.parquet(f"{base}/tiles/{part}")
-            pairs = tj.contained_in_tiles(dealt, placed)
             if join_name == "zones_in_zones":
-                pairs = covering_pairs(pairs.join(windows.select("window_id", "window_rings"), "window_id"))
-            matches = pairs.groupBy("window_id").agg(F.countDistinct(id_col).alias("n_matches"))
+                # The few rows are much work each, so every core gets some.
+                pairs = tj.contained_in_tiles(dealt, placed).join(windows.select("window_id", "window_rings"), "window_id")
+                matches = covering_pairs(pairs.repartition(4 * cores)).groupBy("window_id").agg(F.countDistinct(id_col).alias("n_matches"))
+            else:
+                matches = tj.count_in_tiles(dealt, placed, id_col)
             windows.select("window_id").join(matches, "window_id", "left").fillna(0, ["n_matches"]).write.parquet(f"{base}/matches/{part}")
     return spark.read.parquet(f"{base}/matches").select("join_name", "tiling", "window_id", "n_matches")
 
