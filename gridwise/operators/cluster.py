@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwise.operators.components import component_labels
-from gridwise.session import checkpoint_root
+from gridwise.session import checkpoint_root, shuffled
 
 # Side of a cell as a part of the distance: its diagonal is shorter than the distance.
 SIDE = 0.7
@@ -64,11 +64,11 @@ def _touching(pairs: DataFrame, points: DataFrame, distance: float) -> DataFrame
 
     found = pairs.limit(0)
     cells = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "cell")
-    points = points.join(cells, "cell").checkpoint()
+    points = points.join(shuffled(cells), "cell").checkpoint()
     top = points.select("cell", *[c.alias(n) for c, n in zip(box_at(0), ("bx", "by"))]).distinct()
     open_pairs = pairs
     for side in ("a", "b"):
-        open_pairs = open_pairs.join(top.toDF(side, f"{side}x", f"{side}y"), side)
+        open_pairs = open_pairs.join(shuffled(top.toDF(side, f"{side}x", f"{side}y")), side)
     for level in range(1, SPLITS + 1):
         keys = [c.alias(n) for c, n in zip([*box_at(level - 1), *box_at(level)], ("px", "py", "bx", "by"))]
         boxes = _boxed(points, "cell", *keys)
@@ -78,7 +78,7 @@ def _touching(pairs: DataFrame, points: DataFrame, distance: float) -> DataFrame
                 F.col("cell").alias(side), F.col("px").alias(f"{side}x"), F.col("py").alias(f"{side}y"),
                 F.struct("bx", "by", *BOX).alias(f"{side}_box"),
             )
-            both = both.join(renamed, [side, f"{side}x", f"{side}y"])
+            both = both.join(shuffled(renamed), [side, f"{side}x", f"{side}y"])
         both = both.select("a", "b", F.col("a_box").alias("p"), F.col("b_box").alias("q"))
         sides = both.select(F.col("a").alias("first"), F.col("b").alias("second"), F.col("p").alias("a"), F.col("q").alias("b"))
         judged = sides.where(_gap(near=True) < distance).withColumn("sure", _gap(near=False) < distance).checkpoint()
@@ -87,7 +87,7 @@ def _touching(pairs: DataFrame, points: DataFrame, distance: float) -> DataFrame
         open_pairs = judged.select(
             F.col("a.bx").alias("ax"), F.col("a.by").alias("ay"), F.col("b.bx").alias("bx"), F.col("b.by").alias("by"),
             F.col("first").alias("a"), F.col("second").alias("b"),
-        ).join(sure, ["a", "b"], "left_anti").checkpoint()
+        ).join(shuffled(sure), ["a", "b"], "left_anti").checkpoint()
         if open_pairs.isEmpty():
             return found
     for side in ("a", "b"):
@@ -95,7 +95,7 @@ def _touching(pairs: DataFrame, points: DataFrame, distance: float) -> DataFrame
             F.col("cell").alias(side), F.col("fx").alias(f"{side}x"), F.col("fy").alias(f"{side}y"),
             F.struct("x", "y").alias(f"{side}_at"),
         )
-        open_pairs = open_pairs.join(exact, [side, f"{side}x", f"{side}y"])
+        open_pairs = open_pairs.join(shuffled(exact), [side, f"{side}x", f"{side}y"])
     near = _are_near(F.col("a_at.x") - F.col("b_at.x"), F.col("a_at.y") - F.col("b_at.y"), distance)
     return found.union(open_pairs.where(near).select("a", "b").distinct())
 
@@ -112,7 +112,7 @@ def _full_cell_pairs(core: DataFrame, distance: float) -> DataFrame:
     )
     b = cells.select(F.col("cell").alias("b"), F.col("ends").alias("b_ends"), "cx", "cy")
     near = F.exists("a_ends", lambda p: F.exists("b_ends", lambda q: _are_near(p["x"] - q["x"], p["y"] - q["y"], distance)))
-    return a.join(b, ["cx", "cy"]).select("a", "b", near.alias("near"))
+    return a.join(shuffled(b), ["cx", "cy"]).select("a", "b", near.alias("near"))
 
 
 def density_clusters(points: DataFrame, distance: float, least: int, id_col: str) -> DataFrame:
@@ -134,31 +134,31 @@ def density_clusters(points: DataFrame, distance: float, least: int, id_col: str
         .withColumns({"cx": F.shiftright("fx", SPLIT_BITS * SPLITS), "cy": F.shiftright("fy", SPLIT_BITS * SPLITS)})
     ).checkpoint()
     full = places.groupBy("cx", "cy").agg((F.sum("n") >= least).alias("full"))
-    places = places.join(full, ["cx", "cy"]).checkpoint()
+    places = places.join(shuffled(full), ["cx", "cy"]).checkpoint()
 
     around = lambda c: F.explode(F.sequence(F.col(c) - REACH, F.col(c) + REACH)).alias(c)
     sparse = places.where("not full").select(F.col("place").alias("of"), F.struct("x", "y").alias("at"), around("cx"), "cy")
     near = (
-        sparse.select("of", "at", "cx", around("cy")).join(places, ["cx", "cy"])
+        sparse.select("of", "at", "cx", around("cy")).join(shuffled(places), ["cx", "cy"])
         .where(_are_near(F.col("x") - F.col("at.x"), F.col("y") - F.col("at.y"), distance))
         .select("of", "place", "n")
     ).checkpoint()
     dense = near.groupBy("of").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(F.col("of").alias("place"))
-    core = places.where("full").unionByName(places.where("not full").join(dense, "place")).drop("n")
+    core = places.where("full").unionByName(places.where("not full").join(shuffled(dense), "place")).drop("n")
     names = core.groupBy("cx", "cy").agg(F.min("place").alias("cell"))
-    core = core.join(names, ["cx", "cy"]).checkpoint()
+    core = core.join(shuffled(names), ["cx", "cy"]).checkpoint()
 
     # Cells with core points near each point of a sparse cell.
-    beside = near.join(core.select("place", "cell"), "place").select(F.col("of").alias("place"), F.col("cell").alias("b")).distinct().checkpoint()
+    beside = near.join(shuffled(core.select("place", "cell")), "place").select(F.col("of").alias("place"), F.col("cell").alias("b")).distinct().checkpoint()
     pairs = _full_cell_pairs(core, distance).checkpoint()
     links = (
-        beside.join(core.select("place", F.col("cell").alias("a")), "place").where("a != b").select("a", "b").distinct()
+        beside.join(shuffled(core.select("place", F.col("cell").alias("a"))), "place").where("a != b").select("a", "b").distinct()
         .union(pairs.where("near").select("a", "b"))
     ).checkpoint()
     labels = component_labels(links)
     cluster = lambda cell, name: labels.select(F.col("node").alias(cell), F.col("component").alias(name))
     apart = (
-        pairs.where("not near").select("a", "b").join(cluster("a", "of_a"), "a", "left").join(cluster("b", "of_b"), "b", "left")
+        pairs.where("not near").select("a", "b").join(shuffled(cluster("a", "of_a")), "a", "left").join(shuffled(cluster("b", "of_b")), "b", "left")
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     ).checkpoint()
     if not apart.isEmpty():
@@ -166,10 +166,10 @@ def density_clusters(points: DataFrame, distance: float, least: int, id_col: str
         if not more.isEmpty():
             labels = component_labels(links.union(more))
 
-    named = lambda df, cell: df.join(cluster(cell, "found"), cell, "left").withColumn("cluster_id", F.coalesce("found", cell))
+    named = lambda df, cell: df.join(shuffled(cluster(cell, "found")), cell, "left").withColumn("cluster_id", F.coalesce("found", cell))
     inner = named(core, "cell").select("x", "y", "cluster_id", F.lit(True).alias("is_core"))
     edge = (
-        named(beside.join(core.select("place"), "place", "left_anti"), "b").groupBy("place").agg(F.min("cluster_id").alias("cluster_id"))
-        .join(places, "place").select("x", "y", "cluster_id", F.lit(False).alias("is_core"))
+        named(beside.join(shuffled(core.select("place")), "place", "left_anti"), "b").groupBy("place").agg(F.min("cluster_id").alias("cluster_id"))
+        .join(shuffled(places), "place").select("x", "y", "cluster_id", F.lit(False).alias("is_core"))
     )
-    return rows.join(inner.union(edge), ["x", "y"]).select(id_col, "cluster_id", "is_core")
+    return rows.join(shuffled(inner.union(edge)), ["x", "y"]).select(id_col, "cluster_id", "is_core")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwise.session import new_job_dir
+from gridwise.session import new_job_dir, shuffled
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -26,18 +26,18 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     def with_skip(labels: DataFrame) -> DataFrame:
         """Add ``skip``, the node that a node's pointer points to."""
-        return labels.join(labels.select(F.col("node").alias("to"), F.col("to").alias("skip")), "to").select("node", "to", "skip")
+        return labels.join(shuffled(labels.select(F.col("node").alias("to"), F.col("to").alias("skip"))), "to").select("node", "to", "skip")
 
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     first = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")).select("node", F.least("node", "to").alias("to"))
     labels, number = stored(with_skip(first), "0"), 0
     while True:
-        near = both.join(labels.select(F.col("node").alias("b"), "skip"), "b").groupBy(F.col("a").alias("node")).agg(F.min("skip").alias("near"))
-        seen = labels.join(near, "node")
+        near = both.join(shuffled(labels.select(F.col("node").alias("b"), "skip")), "b").groupBy(F.col("a").alias("node")).agg(F.min("skip").alias("near"))
+        seen = labels.join(shuffled(near), "node")
         pointed = seen.groupBy(F.col("to").alias("node")).agg(F.min("near").alias("hook"))
-        moved = seen.join(pointed, "node", "left").select("node", F.least("to", "skip", "near", "hook").alias("to"), F.col("skip").alias("before"))
+        moved = seen.join(shuffled(pointed), "node", "left").select("node", F.least("to", "skip", "near", "hook").alias("to"), F.col("skip").alias("before"))
         number += 1
         moved = stored(moved, f"{number}-moved")
         labels = stored(with_skip(moved.select("node", "to")), str(number))
-        if labels.join(moved, "node").where("skip != before").isEmpty():
+        if labels.join(shuffled(moved), "node").where("skip != before").isEmpty():
             return labels.select("node", F.col("skip").alias("component"))

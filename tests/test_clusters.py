@@ -80,6 +80,16 @@ def test_crowds_are_told_apart_box_by_box(spark):
         assert found_clusters(spark, points, 0.1, 10) == plain_clusters(points, 0.1, 10)
 
 
+def test_no_join_sends_points_to_every_task(spark):
+    """A broadcast would take them through the driver."""
+    points = [(i, i % 40 * 0.03, i % 7 * 0.03) for i in range(400)]
+    df = spark.createDataFrame(points, "id long, x double, y double")
+    found = cluster.density_clusters(df, 0.1, 8, "id")
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_odd_points(spark):
     points = [(1, None, 1.0), (2, float("nan"), 1.0), (3, 0.0, 0.0), (4, -0.0, 0.0), (5, 5.0, 5.0)]
     assert found_clusters(spark, points, 0.1, 2) == {3: (3, True), 4: (3, True)}
