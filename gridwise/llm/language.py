@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from gridwise.llm.spelling import Spellings, spell
-from gridwise.llm.word_rows import WordRows, text_slabs
+from gridwise.llm.word_rows import WordRows, record_texts, records, text_slabs
 
 BITS = 17
 # Long texts are read in stretches, each with some words of context around it.
@@ -175,13 +175,13 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
     wins, the first in code point order on a tie.  A text that is null or has no
     letter, or a model without languages, gives ``und`` and 0.
     """
-    given = df.select(F.struct(*[F.col(f"`{c}`") for c in carry or df.columns]).alias("record"), F.col(text).alias("text"))
+    given = records(df, text, carry)
     names = [*model.languages, UNKNOWN]
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordRows(model.scores)
         for batch in batches:
-            parts = [model.label(table, texts) for _, texts in text_slabs(batch)]
+            parts = [model.label(table, texts) for _, texts in text_slabs(record_texts(batch, text))]
             mean = np.concatenate(parts) if parts else np.zeros((0, len(model.languages)))
             score = mean.max(axis=1, initial=0)
             best = np.where(score > 0, mean.argmax(axis=1) if model.languages else 0, len(model.languages))

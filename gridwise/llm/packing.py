@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwise.llm.token_counts import byte_symbols
+from gridwise.llm.word_rows import text_slabs
 
 # How byte-level vocabularies split texts into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,10 +48,10 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: int, keep_ids: bool
 ) -> Iterator[pa.RecordBatch]:
     encoding = encoder(path)
-    for batch in batches:
+    for batch, (first, texts) in ((b, slab) for b in batches for slab in text_slabs(b["text"])):
         owner, piece, starts, lengths, checks, kept = [], [], [], [], [], []
-        for i, text in enumerate(batch["text"]):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+        for i, text in enumerate(texts, first):
+            ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             for n, (start, end) in enumerate(zip(cuts, cuts[1:])):
                 owner.append(i)
@@ -58,14 +59,15 @@ def _pieces(
                 starts.append(start)
                 lengths.append(end - start)
                 checks.append(zlib.crc32(ids[start:end]))
-                if keep_ids:
-                    kept.append(ids[start:end].astype(np.int32))
+            if keep_ids:
+                kept.append(ids.astype(np.int32))
         columns = {
             "key": batch["key"].take(pa.array(owner, pa.int64())), "piece": pa.array(piece, pa.int32()),
             "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(checks, pa.int64()),
         }
         if keep_ids:
-            columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
+            # The pieces of a text lie end to end.
+            columns["ids"] = pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), np.concatenate(kept))
         yield pa.RecordBatch.from_pydict(columns)
 
 

@@ -143,7 +143,7 @@ def align(texts: list[str], a_path: str, b_path: str) -> list[pa.Array]:
 
 def _aligned(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, texts in text_slabs(batch, TEXT_AT_ONCE):
+        for start, texts in text_slabs(batch["text"], TEXT_AT_ONCE):
             columns = [batch["key"].slice(start, len(texts)), *align(texts, a_path, b_path)]
             yield pa.RecordBatch.from_arrays(columns, ["key", "n_a", "n_b", "groups_sha256", "cuts", "links"])
 

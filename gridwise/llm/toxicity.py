@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridwise.llm.spelling import Spellings, spell
-from gridwise.llm.word_rows import WordRows, text_slabs
+from gridwise.llm.word_rows import WordRows, record_texts, records, text_slabs
 
 WINDOW, STRIDE = 32, 16
 INPUTS, HIDDEN = 4, 8
@@ -270,12 +270,12 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", carr
     It stands beside ``record``, a struct of the columns named in ``carry``, or of
     all.  A null text counts as empty.
     """
-    given = df.select(F.struct(*[F.col(f"`{c}`") for c in carry or df.columns]).alias("record"), F.col(text).alias("text"))
+    given = records(df, text, carry)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordRows(model.inputs)
         for batch in batches:
-            found = [np.zeros(0), *(model.scores(words, texts) for _, texts in text_slabs(batch))]
+            found = [np.zeros(0), *(model.scores(words, texts) for _, texts in text_slabs(record_texts(batch, text)))]
             yield pa.RecordBatch.from_arrays([batch["record"], pa.array(np.concatenate(found), pa.float64())], ["record", "score"])
 
     return given.mapInArrow(scored, StructType([given.schema["record"], StructField("score", DoubleType())]))

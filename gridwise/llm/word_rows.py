@@ -1,12 +1,19 @@
-"""Numbers for the words of many texts, looked up once per distinct word."""
+"""Texts in small runs, and numbers for their words, looked up once per distinct word.
+
+An executor runs a Python worker for every core, and a worker keeps much of the most
+memory it ever took.  So texts are sent to it once and read a few at a time.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-MAX_WORDS = 400_000
+MAX_WORDS = 100_000
 
 
 class WordRows(dict):
@@ -38,10 +45,25 @@ class WordRows(dict):
         return np.concatenate([np.zeros(0, np.int32), *found]), sizes
 
 
-def text_slabs(batch, at_once: int = 2 << 20):
-    """Runs of an Arrow batch's rows with about ``at_once`` characters: (start, texts)."""
+def records(df: DataFrame, text: str, carry: list[str] | None = None) -> DataFrame:
+    """``record``, a struct of the columns named in ``carry`` or of all.
+
+    ``text`` stands beside it only if the record lacks it.
+    """
+    names = carry or df.columns
+    record = F.struct(*[F.col(f"`{c}`") for c in names]).alias("record")
+    return df.select(record) if text in names else df.select(record, F.col(text).alias("text"))
+
+
+def record_texts(batch: pa.RecordBatch, text: str) -> pa.Array:
+    """The texts of a batch of :func:`records`."""
+    return batch["text"] if "text" in batch.schema.names else batch["record"].field(text)
+
+
+def text_slabs(column: pa.Array, at_once: int = 1 << 20):
+    """Runs of an Arrow column's texts with about ``at_once`` characters: (start, texts)."""
     start, texts, held = 0, [], 0
-    for i, text in enumerate(batch["text"]):
+    for i, text in enumerate(column):
         texts.append(text.as_py() or "")
         held += len(texts[-1])
         if held >= at_once:

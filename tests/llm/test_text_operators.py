@@ -83,6 +83,32 @@ def test_packing_keeps_every_token(spark, odd, library):
     assert packing.pack_documents(odd.limit(0), VOCABULARY).count() == 0
 
 
+def test_pieces_of_many_texts_come_in_small_batches():
+    texts = ["some long text " * 4000, None, "a", "", "other words " * 9000] * 10
+    batch = pa.record_batch({"key": pa.array(range(len(texts))), "text": pa.array(texts)})
+    found = list(packing._pieces(iter([batch]), VOCABULARY, 2, 1024, True))
+    assert len(found) > 1 and max(b.nbytes for b in found) < batch.nbytes / 2
+    ids = defaultdict(list)
+    for r in pa.Table.from_batches(found).to_pylist():
+        assert (r["start"], r["length"]) == (len(ids[r["key"]]), len(r["ids"]))
+        assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
+        ids[r["key"]] += r["ids"]
+    encode = packing.encoder(VOCABULARY).encode
+    assert [ids[i] for i in range(len(texts))] == [[*encode(t or ""), 2] for t in texts]
+
+
+def test_texts_are_sent_to_python_once(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    model = toxicity.ToxicityModel(np.zeros(2**toxicity.BITS + 1, np.int8), toxicity.Network())
+    languages = language.fit([("some words here", "aa"), ("andere Worte hier", "bb")], steps=1, chains=2)
+    rows = lambda df: sorted((r.record.doc_id, r.score) for r in df.collect())
+    for operator, fitted in ((toxicity.score_toxicity, model), (language.identify_languages, languages)):
+        found = operator(docs, fitted)
+        sent = found._jdf.queryExecution().analyzed().children().head().output()
+        assert [sent.apply(i).name() for i in range(sent.size())] == ["record"]
+        assert rows(found) == rows(operator(docs, fitted, carry=["doc_id"]))
+
+
 def test_sweeps_pack_as_tightly_as_one_best_fit(spark, monkeypatch):
     monkeypatch.setattr(packing, "AT_ONCE", 100)
     texts = spark.range(1500).selectExpr("id as doc_id", "repeat('word ', int(1 + (id * 7919) % 90)) as text")
